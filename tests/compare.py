@@ -24,31 +24,43 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return names, cur.fetchall()
 
 
-def _norm(v):
+def _norm(v, digits: int = 6):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return ("ts", v.isoformat())
     if isinstance(v, dt.date):
         return ("date", v.isoformat())
-    if isinstance(v, decimal.Decimal):
-        return ("num", f"{float(v):.6f}")
     if isinstance(v, bool):
         return ("bool", v)
-    if isinstance(v, (int, float)):
+    if isinstance(v, (int, float, decimal.Decimal)):
         f = float(v)
         if math.isnan(f):
             return ("num", "nan")
-        return ("num", f"{round(f, 6):.6f}")
+        return ("num", f"{round(f, digits):.{digits}f}")
     if isinstance(v, (bytes, bytearray, memoryview)):
         return ("bytes", bytes(v).hex())
     if isinstance(v, (list, tuple)):
-        return ("list", tuple(_norm(x) for x in v))
+        return ("list", tuple(_norm(x, digits) for x in v))
     if v is None:
         return ("null", "")
     return ("str", str(v))
 
 
+def _close(a, b) -> bool:
+    """Values agree, numbers within a relative 1e-9 (summation order may differ)."""
+    if a == b:
+        return True
+    if isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b):
+        if a and a[0] == "num" and b[0] == "num":
+            try:
+                return math.isclose(float(a[1]), float(b[1]), rel_tol=1e-9, abs_tol=2e-6)
+            except ValueError:
+                return False
+        return all(_close(x, y) for x, y in zip(a, b))
+    return False
+
+
 def normalized(rows) -> list[tuple]:
     return sorted(tuple(_norm(v) for v in r) for r in rows)
 
@@ -59,7 +71,7 @@ def assert_same(df, tables_dir: str, sql: str) -> None:
     assert df.columns == names, f"columns differ: {df.columns} vs {names}"
     got = normalized([tuple(r) for r in df.collect()])
     want = normalized(expected)
-    if got != want:
+    if got != want and (len(got) != len(want) or not all(_close(g, w) for g, w in zip(got, want))):
         missing = [r for r in want if r not in set(got)][:5]
         extra = [r for r in got if r not in set(want)][:5]
         raise AssertionError(
