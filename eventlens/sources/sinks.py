@@ -36,3 +36,28 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_col: str, format:
         .format(format)
         .save(path)
     )
+
+
+# Producer settings of the event publisher: every replica acknowledges, five
+# retries, 100 ms linger, 16,384-byte batches.
+PRODUCER_OPTIONS = {
+    "kafka.acks": "all",
+    "kafka.retries": "5",
+    "kafka.linger.ms": "100",
+    "kafka.batch.size": "16384",
+}
+
+
+def kafka_options(bootstrap_servers: str, topic: str) -> dict[str, str]:
+    """Writer options for publishing to ``topic`` with the publisher's settings."""
+    return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, **PRODUCER_OPTIONS}
+
+
+def publish_messages(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Write ``(key, value)`` rows to a Kafka topic (batch); needs the Kafka connector."""
+    messages.write.format("kafka").options(**kafka_options(bootstrap_servers, topic)).save()
+
+
+def write_json_lines(lines: DataFrame, path: str) -> None:
+    """Write a single string column as UTF-8 text files, one line per row."""
+    lines.write.mode("errorifexists").text(path)
