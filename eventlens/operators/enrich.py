@@ -15,8 +15,13 @@ from eventlens.functions.net import ipv4_to_long
 from eventlens.functions.time import utc_day
 from eventlens.operators.metrics import PURCHASE, is_type
 
-# Largest dimension, in rows, that is shipped whole to every task.
+# Largest dimension, in rows, that is shipped whole to every task. Catalog
+# rows carry titles and are wide; range blocks are five narrow columns.
 BROADCAST_ROW_LIMIT = 2_000_000
+PRODUCT_BROADCAST_ROWS = 300_000
+BLOCK_BROADCAST_ROWS = 1_000_000
+# Spread of the keys given to unparseable addresses on the shuffle path.
+NULL_KEY_SPREAD = 4096
 # Addresses per block of the range join: one /16 network.
 BLOCK_SIZE = 65536
 
@@ -47,7 +52,7 @@ def product_dimension(products: DataFrame) -> DataFrame:
 
 def enrich_with_products(events: DataFrame, products: DataFrame) -> DataFrame:
     """Every event with its catalog attributes; unknown products get nulls."""
-    dim = maybe_broadcast(product_dimension(products))
+    dim = maybe_broadcast(product_dimension(products), PRODUCT_BROADCAST_ROWS)
     joined = events.join(dim, events["product_id"] == dim["_pid"], "left")
     return joined.drop("_pid")
 
@@ -76,9 +81,13 @@ def country_from_ip(events: DataFrame, ranges: DataFrame) -> DataFrame:
     between-test runs as the join condition. Ranges are disjoint, so each
     event matches at most one range and the row count is kept.
     """
-    blocks = maybe_broadcast(range_blocks(ranges))
+    blocks = maybe_broadcast(range_blocks(ranges), BLOCK_BROADCAST_ROWS)
+    # Addresses that do not parse never match; on the shuffle path they get
+    # distinct negative keys so they spread over tasks instead of all
+    # landing in the one partition of the null key.
+    spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in events.columns[:2]]), F.lit(NULL_KEY_SPREAD))
     ev = events.withColumn("_ip", ipv4_to_long("ip_address")).withColumn(
-        "_eblock", (F.col("_ip") / BLOCK_SIZE).cast("long")
+        "_eblock", F.coalesce((F.col("_ip") / BLOCK_SIZE).cast("long"), spread)
     )
     cond = (ev["_eblock"] == blocks["_block"]) & ev["_ip"].between(blocks["_lo"], blocks["_hi"])
     joined = ev.join(blocks, cond, "left")

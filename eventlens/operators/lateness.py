@@ -56,6 +56,27 @@ def kept_by_watermark(rows: DataFrame, batch: str, size: str, event_time: str =
     return joined.where(~late).drop("watermark")
 
 
-def final_watermark(rows: DataFrame, event_time: str = "event_timestamp", delay: str = "2 minutes") -> Column:
-    """Placeholder-free helper: the watermark after the last batch, as a one-row frame column."""
+def final_watermark(event_time: str = "event_timestamp", delay: str = "2 minutes") -> Column:
+    """Aggregate: the watermark after the last batch (greatest event time minus the delay)."""
     return F.timestamp_micros(F.unix_micros(F.max(event_time)) - F.lit(_interval_micros(delay)))
+
+
+def watermark_drop_profile(events: DataFrame, size: str = "1 minute", delay: str = "2 minutes",
+                           batch: str = "processing_timestamp") -> DataFrame:
+    """Per UTC event date: timed rows, rows a live windowed count would drop, and the share.
+
+    Rows arrive in the batches named by ``batch``; a row is dropped when its
+    window ends at or before the watermark its batch saw. Use it to size the
+    lateness bound before changing a live query.
+    """
+    from eventlens.functions.time import utc_day
+
+    marks = maybe_broadcast(batch_watermarks(events, batch, delay=delay))
+    timed = events.where(F.col("event_timestamp").isNotNull()).select(batch, "event_timestamp").join(
+        marks, batch, "left")
+    late = F.coalesce(window_end("event_timestamp", size) <= F.col("watermark"), F.lit(False))
+    return (
+        timed.groupBy(utc_day("event_timestamp").alias("event_date"))
+        .agg(F.count(F.lit(1)).alias("events"), F.count_if(late).alias("dropped"))
+        .withColumn("drop_share", F.round(F.col("dropped") / F.col("events"), 6))
+    )

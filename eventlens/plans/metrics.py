@@ -243,3 +243,24 @@ FROM product_events
 WHERE user_id IS NOT NULL
 GROUP BY user_id
 """
+
+
+def watermark_drop_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event date, rows a live one-minute count with a two-minute bound would drop."""
+    from eventlens.operators.lateness import watermark_drop_profile as profile
+
+    return profile(_events(spark, tables_dir))
+
+
+WATERMARK_DROP_PROFILE_SQL = """
+WITH pb AS (SELECT processing_timestamp AS batch, max(event_timestamp) AS mx FROM product_events GROUP BY 1),
+wm AS (SELECT batch, max(mx) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                     - INTERVAL 2 MINUTE AS watermark FROM pb)
+SELECT CAST(e.event_timestamp AS DATE) AS event_date, count(*) AS events,
+       count_if(date_trunc('minute', e.event_timestamp) + INTERVAL 1 MINUTE <= wm.watermark) AS dropped,
+       round(CAST(count_if(date_trunc('minute', e.event_timestamp) + INTERVAL 1 MINUTE <= wm.watermark) AS DOUBLE)
+             / count(*), 6) AS drop_share
+FROM product_events e JOIN wm ON e.processing_timestamp = wm.batch
+WHERE e.event_timestamp IS NOT NULL
+GROUP BY 1
+"""

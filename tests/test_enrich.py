@@ -64,3 +64,23 @@ def test_products_join_keeps_every_event(spark):
     assert out.where(F.col("product_title") == "T").count() == 2
     unmatched = unmatched_product_report(frame(spark, rows), products).collect()
     assert [(r["product_id"], r["near_match"]) for r in unmatched] == [(" PROD_1", "prod_1")]
+
+
+def test_range_join_shuffle_path_matches_broadcast(spark, sf001, monkeypatch):
+    from eventlens.operators import enrich as e
+    events = read_table(spark, sf001, "product_events")
+    ranges = read_table(spark, sf001, "ip_ranges")
+    broadcast = sorted(repr(tuple(r)) for r in e.country_from_ip(events, ranges)
+                       .select("event_id", "ip_address", "ip_range_id", "ip_country").collect())
+    monkeypatch.setattr(e, "BLOCK_BROADCAST_ROWS", 0)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = e.country_from_ip(events, ranges)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        rows = sorted(repr(tuple(r)) for r in shuffled.select("event_id", "ip_address", "ip_range_id",
+                                                              "ip_country").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" not in plan
+    assert rows == broadcast
