@@ -27,6 +27,27 @@ def parsed_stream(messages: DataFrame, keep=("msg_partition", "msg_offset")) ->
     return parse_messages(messages, now=None, keep=tuple(keep))
 
 
+def bound_lateness(events: DataFrame, delay: str = "2 minutes", event_time: str = "event_timestamp") -> DataFrame:
+    """Event-time watermark: aggregates after it drop late rows and evict closed state."""
+    return events.withWatermark(event_time, delay)
+
+
+def stream_alerts(flags: DataFrame, detector: str, keys: tuple[str, ...] = ("metric", "segment"),
+                  delay: str = "1 day") -> DataFrame:
+    """Flags as alert rows with a stable id, each id emitted once within the watermark.
+
+    Redelivered or rescored flags of the same detector, series and hour share
+    the id and are dropped by ``dropDuplicatesWithinWatermark``.
+    """
+    from eventlens.operators.series import alert_id
+
+    keyed = flags.select(
+        alert_id(F.lit(detector), [F.col(k) for k in keys], F.col("bucket")).alias("alert_id"),
+        F.lit(detector).alias("detector"), *keys, "bucket", "value",
+    )
+    return keyed.withWatermark("bucket", delay).dropDuplicatesWithinWatermark(["alert_id"])
+
+
 def windowed_counts(events: DataFrame, size: str = "1 minute", delay: str = "2 minutes",
                     key: str = "event_type") -> DataFrame:
     """Rows per tumbling event-time window and ``key`` under a lateness bound.
@@ -35,7 +56,7 @@ def windowed_counts(events: DataFrame, size: str = "1 minute", delay: str = "2 m
     finished windows from state, so state stays bounded.
     """
     return (
-        events.withWatermark("event_timestamp", delay)
+        bound_lateness(events, delay)
         .groupBy(F.window("event_timestamp", size).alias("w"), key)
         .agg(F.count(F.lit(1)).alias("event_count"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), key, "event_count")

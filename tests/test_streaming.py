@@ -125,3 +125,17 @@ def test_stream_zscore_matches_batch_rule(spark):
 def test_schema_of_parsed_stream(spark):
     assert [f.name for f in EVENT_SCHEMA.fields] == EVENT_COLUMNS
     assert F is not None
+
+
+def test_stream_alerts_emit_each_id_once(spark):
+    root = tempfile.mkdtemp(prefix="alerts-")
+    base = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [("m", "all", base, 5.0), ("m", "all", base, 5.0), ("m", "all", base + dt.timedelta(hours=1), 7.0)]
+    schema = "metric string, segment string, bucket timestamp, value double"
+    for i, chunk in enumerate([rows[:2], rows[1:]]):
+        spark.createDataFrame(chunk, schema).coalesce(1).write.parquet(f"{root}/in/p{i}")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(root + "/in")
+    jobs.await_all([jobs.append_to_table(jobs.stream_alerts(stream, "zscore"), root + "/out", root + "/cp")])
+    out = spark.read.parquet(root + "/out")
+    assert out.count() == 2 and out.select("alert_id").distinct().count() == 2
