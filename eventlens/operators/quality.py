@@ -85,15 +85,17 @@ def violation_counts_daily(events: DataFrame) -> DataFrame:
 def dedupe_events(events: DataFrame) -> DataFrame:
     """One row per non-null event id: the copy ingested first.
 
-    ``min_by`` is a partial aggregate, so an id delivered many times is
-    reduced per task before the shuffle. Idempotent.
+    Among copies ingested at the same time the least row wins, so the result
+    does not depend on partitioning. ``min`` is a partial aggregate, so an id
+    delivered many times is reduced per task before the shuffle. Idempotent.
     """
     cols = [c for c in events.columns]
-    row = F.struct(*[F.col(c) for c in cols])
+    order = ["processing_timestamp"] + [c for c in cols if c != "processing_timestamp"]
+    row = F.struct(*[F.col(c) for c in order])
     return (
         events.where(F.col("event_id").isNotNull())
         .groupBy("event_id")
-        .agg(F.min_by(row, F.col("processing_timestamp")).alias("_row"))
+        .agg(F.min(row).alias("_row"))
         .select(*[F.col(f"_row.{c}").alias(c) for c in cols])
     )
 

@@ -2,7 +2,7 @@
 
 A heavy user (an automated crawler, say) can own a large share of all rows,
 so nothing here puts all of one user's rows in one task. Gap sessions are
-numbered per (user, hour) slice and stitched together through a small
+numbered per (user, 10-minute) slice and stitched together through a small
 per-slice summary; per-session metrics are partial aggregates.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.agg import money_sum, ratio
-from eventlens.functions.time import MICROS_PER_HOUR, seconds_between, utc_day
+from eventlens.functions.time import MICROS_PER_MINUTE, seconds_between, utc_day
 from eventlens.operators.metrics import CART, PURCHASE, VIEW, is_type, type_counts
 
 
@@ -40,14 +40,16 @@ def first_by_time(value: str, ts: str = "event_timestamp", tiebreak: str = "even
 
 def sessionize(events: DataFrame, gap: str = "30 minutes", user: str = "user_id",
                ts: str = "event_timestamp", keep: list[str] | None = None,
-               slice_micros: int = MICROS_PER_HOUR) -> DataFrame:
+               slice_micros: int = 10 * MICROS_PER_MINUTE) -> DataFrame:
     """Number each user's sessions from inactivity gaps.
 
     Per user in time order, ``session_number`` starts at 1 and rises at each
     row more than ``gap`` after the previous one; equal times share a number.
     Rows are ordered inside (user, time slice) partitions, so one user's rows
     spread over many tasks; a summary row per slice carries the last time and
-    the number of sessions begun so far into the next slice.
+    the number of sessions begun so far into the next slice. The summary holds
+    at most one row per user and slice, so its per-user window is bounded by
+    the time span, not by the user's row count.
     """
     gap_us = _interval_micros(gap)
     keep = list(keep if keep is not None else ["event_id", "processing_timestamp"])

@@ -59,8 +59,8 @@ def ip_country_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 IP_COUNTRY_MISMATCH_SQL = _LOCATED_SQL + """
-SELECT ip_country, count(*) AS events, count_if(c IS NULL OR c <> ip_country) AS mismatched,
-       round(CAST(count_if(c IS NULL OR c <> ip_country) AS DOUBLE) / count(*), 6) AS mismatch_rate
+SELECT ip_country, count(*) AS events, count(*) FILTER (WHERE c IS NULL OR c <> ip_country) AS mismatched,
+       round(CAST(count(*) FILTER (WHERE c IS NULL OR c <> ip_country) AS DOUBLE) / count(*), 6) AS mismatch_rate
 FROM (SELECT ip_country, upper(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) AS c FROM located
       WHERE ip_country IS NOT NULL)
 GROUP BY ip_country
@@ -74,7 +74,7 @@ def daily_summary_by_ip_country(spark: SparkSession, tables_dir: str) -> DataFra
 
 DAILY_SUMMARY_BY_IP_COUNTRY_SQL = _LOCATED_SQL + """
 SELECT CAST(event_timestamp AS DATE) AS day, ip_country, count(*) AS events,
-       count(DISTINCT user_id) AS users, count_if(event_type = 'purchase') AS purchases,
+       count(DISTINCT user_id) AS users, count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
        CAST(coalesce(sum(CASE WHEN event_type = 'purchase' THEN CAST(total_amount AS DECIMAL(18, 2)) END), 0)
             AS DECIMAL(18, 2)) AS revenue
 FROM located

@@ -37,11 +37,11 @@ def count_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 COUNT_BY_PRODUCT_SQL = """
 SELECT product_id,
        count(*) AS events,
-       count_if(event_type = 'product_view') AS views,
-       count_if(event_type = 'product_click') AS clicks,
-       count_if(event_type = 'add_to_cart') AS carts,
-       count_if(event_type = 'checkout_start') AS checkouts,
-       count_if(event_type = 'purchase') AS purchases
+       count(*) FILTER (WHERE event_type = 'product_view') AS views,
+       count(*) FILTER (WHERE event_type = 'product_click') AS clicks,
+       count(*) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'checkout_start') AS checkouts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases
 FROM product_events
 WHERE product_id IS NOT NULL
 GROUP BY product_id
@@ -68,11 +68,11 @@ _SUMMARY_METRICS_SQL = """
        count(*) AS events,
        count(DISTINCT user_id) AS users,
        count(DISTINCT session_id) AS sessions,
-       count_if(event_type = 'product_view') AS views,
-       count_if(event_type = 'product_click') AS clicks,
-       count_if(event_type = 'add_to_cart') AS carts,
-       count_if(event_type = 'checkout_start') AS checkouts,
-       count_if(event_type = 'purchase') AS purchases,
+       count(*) FILTER (WHERE event_type = 'product_view') AS views,
+       count(*) FILTER (WHERE event_type = 'product_click') AS clicks,
+       count(*) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'checkout_start') AS checkouts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
        CAST(coalesce(sum(CASE WHEN event_type = 'purchase' THEN quantity END), 0) AS BIGINT) AS units,
        CAST(coalesce(sum(CASE WHEN event_type = 'purchase' THEN CAST(total_amount AS DECIMAL(18, 2)) END), 0)
             AS DECIMAL(18, 2)) AS revenue,
@@ -139,8 +139,8 @@ ADD_TO_CART_RATE_HOURLY_SQL = """
 SELECT hour, views, carts, round(CAST(carts AS DOUBLE) / nullif(views, 0), 6) AS rate
 FROM (
   SELECT date_trunc('hour', event_timestamp) AS hour,
-         count_if(event_type = 'product_view') AS views,
-         count_if(event_type = 'add_to_cart') AS carts
+         count(*) FILTER (WHERE event_type = 'product_view') AS views,
+         count(*) FILTER (WHERE event_type = 'add_to_cart') AS carts
   FROM product_events
   WHERE event_timestamp IS NOT NULL AND event_type IN ('product_view', 'add_to_cart')
   GROUP BY 1
@@ -257,8 +257,8 @@ WITH pb AS (SELECT processing_timestamp AS batch, max(event_timestamp) AS mx FRO
 wm AS (SELECT batch, max(mx) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                      - INTERVAL 2 MINUTE AS watermark FROM pb)
 SELECT CAST(e.event_timestamp AS DATE) AS event_date, count(*) AS events,
-       count_if(date_trunc('minute', e.event_timestamp) + INTERVAL 1 MINUTE <= wm.watermark) AS dropped,
-       round(CAST(count_if(date_trunc('minute', e.event_timestamp) + INTERVAL 1 MINUTE <= wm.watermark) AS DOUBLE)
+       count(*) FILTER (WHERE date_trunc('minute', e.event_timestamp) + INTERVAL 1 MINUTE <= wm.watermark) AS dropped,
+       round(CAST(count(*) FILTER (WHERE date_trunc('minute', e.event_timestamp) + INTERVAL 1 MINUTE <= wm.watermark) AS DOUBLE)
              / count(*), 6) AS drop_share
 FROM product_events e JOIN wm ON e.processing_timestamp = wm.batch
 WHERE e.event_timestamp IS NOT NULL

@@ -146,7 +146,13 @@ def dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DEDUPE_EVENTS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY processing_timestamp) AS rn
+  SELECT *, row_number() OVER (
+           PARTITION BY event_id
+           ORDER BY processing_timestamp, user_id NULLS FIRST, session_id NULLS FIRST, product_id NULLS FIRST,
+                    event_type NULLS FIRST, timestamp NULLS FIRST, user_agent NULLS FIRST, ip_address NULLS FIRST,
+                    platform NULLS FIRST, country NULLS FIRST, view_duration_seconds NULLS FIRST,
+                    quantity NULLS FIRST, price NULLS FIRST, total_amount NULLS FIRST, currency NULLS FIRST,
+                    event_timestamp NULLS FIRST) AS rn
   FROM product_events WHERE event_id IS NOT NULL
 ) WHERE rn = 1
 """

@@ -164,11 +164,11 @@ WITH b AS (
 ), hours AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS bucket FROM b),
 per_hour AS (
   SELECT date_trunc('hour', event_timestamp) AS bucket,
-         count_if(event_type = 'purchase') AS purchases,
+         count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
          CAST(sum(CASE WHEN event_type = 'purchase' THEN CAST(total_amount AS DECIMAL(18, 2)) END) AS DOUBLE)
            AS revenue,
-         round(CAST(count_if(event_type = 'add_to_cart') AS DOUBLE)
-               / nullif(count_if(event_type = 'product_view'), 0), 6) AS rate
+         round(CAST(count(*) FILTER (WHERE event_type = 'add_to_cart') AS DOUBLE)
+               / nullif(count(*) FILTER (WHERE event_type = 'product_view'), 0), 6) AS rate
   FROM product_events WHERE event_timestamp IS NOT NULL GROUP BY 1
 ), series AS (
   SELECT 'purchases' AS metric, h.bucket, CAST(coalesce(p.purchases, 0) AS DOUBLE) AS value

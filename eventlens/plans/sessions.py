@@ -74,8 +74,8 @@ def bounce_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 BOUNCE_RATE_SQL = """
-SELECT count(*) AS sessions, count_if(n = 1) AS bounces,
-       round(100.0::DOUBLE * count_if(n = 1) / nullif(count(*), 0), 6) AS bounce_rate
+SELECT count(*) AS sessions, count(*) FILTER (WHERE n = 1) AS bounces,
+       round(100.0::DOUBLE * count(*) FILTER (WHERE n = 1) / nullif(count(*), 0), 6) AS bounce_rate
 FROM (SELECT session_id, count(*) AS n FROM product_events WHERE session_id IS NOT NULL GROUP BY session_id)
 """
 
@@ -95,8 +95,8 @@ WITH ranked AS (
   FROM product_events
   WHERE session_id IS NOT NULL
 )
-SELECT platform, count(*) AS sessions, count_if(n = 1) AS bounces,
-       round(100.0::DOUBLE * count_if(n = 1) / count(*), 6) AS bounce_rate
+SELECT platform, count(*) AS sessions, count(*) FILTER (WHERE n = 1) AS bounces,
+       round(100.0::DOUBLE * count(*) FILTER (WHERE n = 1) / count(*), 6) AS bounce_rate
 FROM ranked
 WHERE rn = 1
 GROUP BY platform
@@ -176,8 +176,8 @@ def cart_abandonment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CART_ABANDONMENT_DAILY_SQL = """
-SELECT CAST(c AS DATE) AS day, count(*) AS cart_sessions, count_if(b IS NULL OR b < c) AS abandoned,
-       round(CAST(count_if(b IS NULL OR b < c) AS DOUBLE) / count(*), 6) AS abandonment_rate
+SELECT CAST(c AS DATE) AS day, count(*) AS cart_sessions, count(*) FILTER (WHERE b IS NULL OR b < c) AS abandoned,
+       round(CAST(count(*) FILTER (WHERE b IS NULL OR b < c) AS DOUBLE) / count(*), 6) AS abandonment_rate
 FROM (
   SELECT session_id,
          min(CASE WHEN event_type = 'add_to_cart' THEN event_timestamp END) AS c,
@@ -201,11 +201,11 @@ SELECT session_id,
        min(user_id) AS user_id,
        count(*) AS events,
        count(DISTINCT product_id) AS distinct_products,
-       count_if(event_type = 'product_view') AS views,
-       count_if(event_type = 'product_click') AS clicks,
-       count_if(event_type = 'add_to_cart') AS carts,
-       count_if(event_type = 'checkout_start') AS checkouts,
-       count_if(event_type = 'purchase') AS purchases,
+       count(*) FILTER (WHERE event_type = 'product_view') AS views,
+       count(*) FILTER (WHERE event_type = 'product_click') AS clicks,
+       count(*) FILTER (WHERE event_type = 'add_to_cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'checkout_start') AS checkouts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
        (epoch_us(max(event_timestamp)) - epoch_us(min(event_timestamp))) / 1000000.0 AS duration_seconds,
        avg(CASE WHEN event_type = 'product_view' THEN view_duration_seconds END) AS mean_view_seconds,
        CAST(coalesce(sum(CASE WHEN event_type = 'purchase' THEN CAST(total_amount AS DECIMAL(18, 2)) END), 0)
