@@ -149,6 +149,17 @@ def log_updates(agg: DataFrame, path: str, checkpoint: str, trigger: dict | None
     return _writer(agg, checkpoint, "update", trigger).foreachBatch(write).start()
 
 
+def publish_stream(events: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Publish a stream of events as keyless JSON messages with the publisher's settings."""
+    from eventlens.operators.ingest import encode_events
+    from eventlens.sources.sinks import kafka_options
+
+    messages = encode_events(events).select(F.lit(None).cast("binary").alias("key"), "value")
+    return (_writer(messages, checkpoint, "append", trigger).format("kafka")
+            .options(**kafka_options(bootstrap_servers, topic)).start())
+
+
 def print_updates(agg: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """The live console view: changed rows each trigger, cells untruncated."""
     return (_writer(agg, checkpoint, "update", trigger or {"processingTime": "1 minute"})

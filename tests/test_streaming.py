@@ -139,3 +139,18 @@ def test_stream_alerts_emit_each_id_once(spark):
     jobs.await_all([jobs.append_to_table(jobs.stream_alerts(stream, "zscore"), root + "/out", root + "/cp")])
     out = spark.read.parquet(root + "/out")
     assert out.count() == 2 and out.select("alert_id").distinct().count() == 2
+
+
+def test_json_lines_replay_through_ingest(spark, sf0001):
+    from eventlens.plans.tables import export_json_lines
+    from eventlens.sources.streams import read_message_stream
+    from eventlens.sources.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="replay-")
+    export_json_lines(spark, sf0001, root + "/lines")
+    stream = read_message_stream(spark, root + "/lines", format="text")
+    jobs.run_ingest(stream, root + "/table", root + "/cp")
+    wire = EVENT_COLUMNS[:15]
+    got = sorted(repr(tuple(r)) for r in spark.read.parquet(root + "/table").select(*wire).collect())
+    want = sorted(repr(tuple(r)) for r in read_table(spark, sf0001, "product_events").select(*wire).collect())
+    assert got == want
