@@ -1,7 +1,7 @@
 """Approximate reach, activity and quantile jobs for very large tables.
 
 Their results are estimates within stated error bands, so they carry no
-exact reference SQL; the tests check them against exact answers instead.
+an exact SQL statement of their result; the tests check them against exact answers instead.
 """
 
 from __future__ import annotations
