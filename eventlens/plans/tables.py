@@ -11,7 +11,7 @@ from eventlens.operators import ingest, quality, summaries
 from eventlens.plans.metrics import DAILY_SUMMARY_SQL
 from eventlens.plans.quality import default_as_of
 from eventlens.session import new_work_dir
-from eventlens.sources.sinks import write_json_lines
+from eventlens.sources.sinks import publish_messages, write_json_lines
 from eventlens.sources.tables import read_table
 
 
@@ -67,14 +67,18 @@ def export_json_lines(spark: SparkSession, tables_dir: str, path: str | None = N
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
-def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_events(spark: SparkSession, tables_dir: str, bootstrap_servers: str | None = None,
+                   topic: str = "product_events") -> DataFrame:
     """The keyless JSON messages the publisher sends, one per stored event.
 
-    Hand the result to :func:`eventlens.sources.sinks.publish_messages` to
-    write it to a topic with the publisher's producer settings.
+    With ``bootstrap_servers`` the messages are also written to ``topic``
+    with the publisher's producer settings (needs the Kafka connector).
     """
     events = _events(spark, tables_dir)
-    return ingest.encode_events(events).select(F.lit(None).cast("binary").alias("key"), "value")
+    messages = ingest.encode_events(events).select(F.lit(None).cast("binary").alias("key"), "value")
+    if bootstrap_servers:
+        publish_messages(messages, bootstrap_servers, topic)
+    return messages
 
 
 # Default ad hoc question: rows per event type.
