@@ -104,3 +104,14 @@ def test_sessionize_real_table_matches_brute_force(spark, sf0001):
     want = _brute_force_sessions([tuple(r) for r in rows])
     assert len(got) == len(rows)
     assert all(want[(r["event_id"], r["event_timestamp"])] == r["session_number"] for r in got)
+
+
+def test_heavy_keys_are_sliced_in_the_plan(spark):
+    """No window gathers all rows of one user or one event type in one task."""
+    ev = journeys(spark)
+    plan = sessionize_by_gap(ev)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_id#" in plan and "_slice" in plan
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert any("_slice" in w for w in windows)
+    top_plan = top_products(ev)._jdf.queryExecution().executedPlan().toString()
+    assert any("_slice" in line for line in top_plan.splitlines() if "Window [" in line)
