@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.schema import (
-    ALLOWED_CURRENCIES, EVENT_COLUMNS, EVENT_TYPES, PAYLOAD_FIELDS, REQUIRED_FIELDS, TYPE_PAYLOAD,
+    ALLOWED_CURRENCIES, EVENT_TYPES, PAYLOAD_FIELDS, REQUIRED_FIELDS, TYPE_PAYLOAD,
     WIRE_FIELDS,
 )
 from eventlens.functions.time import utc_day
@@ -183,5 +183,4 @@ def events_as_of(events: DataFrame, as_of: _dt.datetime | str) -> DataFrame:
 __all__ = [
     "RULES", "rule_checks", "violations", "validate_events", "violation_counts_daily", "dedupe_events",
     "duplicate_event_report", "duplicate_message_report", "unknown_field_report", "events_as_of",
-    "EVENT_COLUMNS",
 ]

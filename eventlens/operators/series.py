@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.agg import money_sum, ratio
 from eventlens.functions.schema import EVENT_TYPES
-from eventlens.functions.time import MICROS_PER_HOUR, utc_hour
+from eventlens.functions.time import utc_hour
 from eventlens.operators.metrics import CART, PURCHASE, VIEW, is_type
 
 LOOKBACK = 24
@@ -241,5 +241,5 @@ def batch_anomaly_report(events: DataFrame, start: _dt.datetime | None = None,
 __all__ = [
     "latest_metric_values", "regularize_series", "rolling_stats", "zscore_flags", "iqr_flags",
     "zscore_anomalies", "iqr_anomalies", "alerts_from_flags", "event_count_series",
-    "metric_anomalies_from_events", "batch_anomaly_report", "MICROS_PER_HOUR",
+    "metric_anomalies_from_events", "batch_anomaly_report",
 ]
