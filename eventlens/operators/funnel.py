@@ -41,7 +41,10 @@ def funnel_progress(events: DataFrame, key: str = "user_id", steps=FUNNEL_STEPS,
         cond = F.col("event_timestamp") > F.col("_prev")
         if limit_us is not None:
             cond = cond & (F.unix_micros("event_timestamp") <= F.unix_micros("_t1") + F.lit(limit_us))
-        reached = joined.where(cond).groupBy(*carry).agg(F.min("event_timestamp").alias("_t"))
+        # Grouping by the key alone keeps each step's table hash-partitioned by
+        # key, so the next step's join shuffles only that step's events.
+        extra = [F.min("_t1").alias("_t1")] + ([F.first(by).alias(by)] if by else [])
+        reached = joined.where(cond).groupBy(key).agg(F.min("event_timestamp").alias("_t"), *extra)
         progress.append(reached)
     return progress
 
@@ -57,7 +60,9 @@ def conversion_funnel(events: DataFrame, key: str = "user_id", steps=FUNNEL_STEP
     group = [by] if by else []
     counts = None
     for i, reached in enumerate(progress, start=1):
-        c = reached.groupBy(*group).agg(F.count(F.lit(1)).alias("reached")).withColumn("step", F.lit(i))
+        # Counting the step time (never null) keeps the same columns as the
+        # step's aggregate, so Spark reuses its shuffle instead of repeating it.
+        c = reached.groupBy(*group).agg(F.count("_t").alias("reached")).withColumn("step", F.lit(i))
         counts = c if counts is None else counts.unionByName(c)
     step_types = F.array(*[F.struct(F.lit(i + 1).alias("step"), F.lit(t).alias("event_type"))
                            for i, t in enumerate(steps)])
