@@ -131,7 +131,7 @@ def add_to_cart_rate(events: DataFrame) -> DataFrame:
 
 
 def top_k_per_group(counts: DataFrame, group: str, item: str, count: str, k: int,
-                     spread: int = 64) -> DataFrame:
+                     spread: int = 1024) -> DataFrame:
     """The ``k`` items with the greatest ``count`` per ``group``, ties by item.
 
     Ranked in two rounds so no task holds a whole group: first within

@@ -104,9 +104,18 @@ def gap_session_stream(events: DataFrame, gap: str = "30 minutes", delay: str =
     )
 
 
-def dedupe_stream(events: DataFrame) -> DataFrame:
-    """Each event id once for the whole stream; ids are kept in state across restarts."""
-    return events.where(F.col("event_id").isNotNull()).dropDuplicates(["event_id"])
+def dedupe_stream(events: DataFrame, within: str | None = None) -> DataFrame:
+    """Each event id once; ids are kept in state across restarts.
+
+    By default ids are remembered for the whole stream (RocksDB keeps that
+    state on disk). With ``within`` (say ``"3 days"``) an id is remembered
+    only until the event-time watermark passes it by that much, which bounds
+    the state when redeliveries are known to arrive within that time.
+    """
+    ids = events.where(F.col("event_id").isNotNull())
+    if within is None:
+        return ids.dropDuplicates(["event_id"])
+    return ids.withWatermark("event_timestamp", within).dropDuplicatesWithinWatermark(["event_id"])
 
 
 def enrich_stream(parsed: DataFrame, products: DataFrame, ranges: DataFrame) -> DataFrame:
