@@ -70,13 +70,23 @@ def with_processing_time(df: DataFrame, now: _dt.datetime | None = None,
 
 
 def parse_messages(messages: DataFrame, now: _dt.datetime | None = None,
-                   keep: tuple[str, ...] = ("msg_partition", "msg_offset")) -> DataFrame:
-    """Raw topic messages to the 17-column event layout, keeping ``keep`` in front."""
+                   keep: tuple[str, ...] = ("msg_partition", "msg_offset"),
+                   schema: T.StructType = WIRE_SCHEMA) -> DataFrame:
+    """Raw topic messages to the 17-column event layout, keeping ``keep`` in front.
+
+    A narrower ``schema`` (it must hold ``timestamp``) yields only those wire
+    fields plus the two times, for branches such as counts that need few.
+    """
     keep = [c for c in keep if c in messages.columns]
     df = decode_messages(messages.select(*keep, "value"))
-    df = flatten_events(parse_events(df).drop("value", RAW_TEXT))
+    df = flatten_events(parse_events(df, schema=schema).drop("value", RAW_TEXT))
     df = with_processing_time(with_event_time(df), now)
-    return df.select(*keep, *EVENT_COLUMNS)
+    fields = EVENT_COLUMNS if schema is WIRE_SCHEMA else [f.name for f in schema.fields] + EVENT_COLUMNS[-2:]
+    return df.select(*keep, *fields)
+
+
+# The fields the per-minute count needs from each message.
+COUNT_SCHEMA = T.StructType([WIRE_SCHEMA["event_type"], WIRE_SCHEMA["timestamp"]])
 
 
 def encode_events(df: DataFrame, out: str = "value") -> DataFrame:

@@ -15,16 +15,18 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlens.functions.agg import MONEY
 from eventlens.functions.schema import EVENT_COLUMNS
 from eventlens.operators.enrich import country_from_ip, enrich_with_products
-from eventlens.operators.ingest import parse_messages, readable_text
+from eventlens.operators.ingest import COUNT_SCHEMA, parse_messages, readable_text
 from eventlens.operators.quality import violations
 from eventlens.functions.time import seconds_between
 
 CATCH_UP = {"availableNow": True}
 
 
-def parsed_stream(messages: DataFrame, keep=("msg_partition", "msg_offset")) -> DataFrame:
+def parsed_stream(messages: DataFrame, keep=("msg_partition", "msg_offset"), schema=None) -> DataFrame:
     """Messages parsed to the event layout, stamped with the micro-batch start time."""
-    return parse_messages(messages, now=None, keep=tuple(keep))
+    if schema is None:
+        return parse_messages(messages, now=None, keep=tuple(keep))
+    return parse_messages(messages, now=None, keep=tuple(keep), schema=schema)
 
 
 def bound_lateness(events: DataFrame, delay: str = "2 minutes", event_time: str = "event_timestamp") -> DataFrame:
@@ -208,7 +210,10 @@ def run_ingest_pipeline(messages: DataFrame, table_path: str, checkpoint_root: s
     parsed = parsed_stream(messages)
     ingest = append_to_table(parsed.select(*EVENT_COLUMNS), table_path, f"{checkpoint_root}/ingest",
                              trigger, format)
-    counts = log_updates(windowed_counts(parsed), counts_path, f"{checkpoint_root}/minute-counts", trigger)
+    # The count query reads the topic on its own; it parses only the two
+    # fields it needs.
+    narrow = parsed_stream(messages, keep=(), schema=COUNT_SCHEMA)
+    counts = log_updates(windowed_counts(narrow), counts_path, f"{checkpoint_root}/minute-counts", trigger)
     await_all([ingest, counts])
 
 
