@@ -154,3 +154,15 @@ def test_json_lines_replay_through_ingest(spark, sf0001):
     got = sorted(repr(tuple(r)) for r in spark.read.parquet(root + "/table").select(*wire).collect())
     want = sorted(repr(tuple(r)) for r in read_table(spark, sf0001, "product_events").select(*wire).collect())
     assert got == want
+
+
+def test_bounded_dedupe_drops_redeliveries(spark):
+    root = tempfile.mkdtemp(prefix="dedupe-")
+    first = [event("d1", "u", "s", "p", "product_view", t(10, 0)), event("d2", "u", "s", "p", "product_view", t(10, 1))]
+    second = [event("d1", "u", "s", "p", "product_view", t(10, 0)), event("d3", "u", "s", "p", "product_view", t(10, 2))]
+    for i, rows in enumerate([first, second]):
+        frame(spark, rows).coalesce(1).write.parquet(f"{root}/in/p{i}")
+    stream = read_event_stream(spark, root + "/in", options={"maxFilesPerTrigger": 1, "recursiveFileLookup": "true"})
+    jobs.await_all([jobs.append_to_table(jobs.dedupe_stream(stream, within="1 day"), root + "/out", root + "/cp")])
+    out = spark.read.parquet(root + "/out")
+    assert sorted(r[0] for r in out.select("event_id").collect()) == ["d1", "d2", "d3"]
