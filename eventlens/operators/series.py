@@ -150,8 +150,13 @@ def event_count_series(events: DataFrame, start: _dt.datetime | None = None,
     generated from a one-row range and left-joined to it.
     """
     timed = events.where(F.col("event_timestamp").isNotNull())
+    counted = timed
+    if start is not None:
+        counted = counted.where(F.col("event_timestamp") >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        counted = counted.where(F.col("event_timestamp") < F.lit(end).cast("timestamp") + F.expr("INTERVAL 1 HOUR"))
     counts = (
-        timed.where(F.col("event_type").isin(*event_types))
+        counted.where(F.col("event_type").isin(*event_types))
         .groupBy("event_type", utc_hour("event_timestamp").alias("bucket"))
         .agg(F.count(F.lit(1)).cast("double").alias("_c"))
     )
@@ -205,14 +210,20 @@ def batch_anomaly_report(events: DataFrame, start: _dt.datetime | None = None,
 
     The series starts 24 hours before ``start`` so every judged bucket has a
     full, zero-filled baseline. By default ``start`` is 24 hours after the
-    first event hour and ``end`` one hour after the last.
+    first event hour and ``end`` one hour after the last. Pass time-zone
+    aware datetimes (or UTC text) for an explicit range.
     """
     timed = events.where(F.col("event_timestamp").isNotNull())
+    hour = F.expr("INTERVAL 1 HOUR")
+    day = F.expr("INTERVAL 24 HOURS")
+    # With an explicit range only the range and its 24-hour lookback are
+    # read; the filter reaches the Parquet scan.
+    if start is not None and end is not None:
+        timed = timed.where((F.col("event_timestamp") >= F.lit(start).cast("timestamp") - day)
+                            & (F.col("event_timestamp") < F.lit(end).cast("timestamp")))
     bounds = timed.agg(
         utc_hour(F.min("event_timestamp")).alias("_first"), utc_hour(F.max("event_timestamp")).alias("_last")
     )
-    hour = F.expr("INTERVAL 1 HOUR")
-    day = F.expr("INTERVAL 24 HOURS")
     lo = F.lit(start).cast("timestamp") if start is not None else F.col("_first") + day
     hi = F.lit(end).cast("timestamp") if end is not None else F.col("_last") + hour
     bounds = bounds.select(lo.alias("_start"), hi.alias("_end"))

@@ -71,3 +71,17 @@ def test_alert_ids_are_stable(spark):
     import hashlib
     z = [r for r in a if r["detector"] == "zscore"][0]
     assert z["alert_id"] == hashlib.sha256(b"zscore|m|all|2024-01-02T00:00:00Z").hexdigest()
+
+
+def test_report_range_matches_full_run_and_prunes_scan(spark, sf001):
+    from eventlens.operators.series import batch_anomaly_report
+    from eventlens.sources.tables import read_table
+
+    events = read_table(spark, sf001, "product_events")
+    full = batch_anomaly_report(events)
+    start = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
+    end = dt.datetime(2026, 3, 27, tzinfo=dt.timezone.utc)
+    ranged = batch_anomaly_report(events, start, end)
+    in_range = full.where((full.bucket >= start) & (full.bucket < end))
+    assert sorted(repr(tuple(r)) for r in ranged.collect()) == sorted(repr(tuple(r)) for r in in_range.collect())
+    assert "GreaterThanOrEqual(event_timestamp" in ranged._jdf.queryExecution().executedPlan().toString()
