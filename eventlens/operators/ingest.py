@@ -42,13 +42,12 @@ def parse_events(df: DataFrame, text: str = RAW_TEXT, schema: T.StructType = WIR
 
     Key names match case-sensitively and unknown keys are ignored. A field of
     the wrong JSON type is null while the others survive; a number sent for a
-    text field keeps its JSON text. Anything that is not one JSON object gives
-    a struct of nulls. Pass a narrower ``schema`` on branches that need only a
-    few fields, so the parser skips the rest.
+    text field keeps its JSON text. Anything that is not one JSON object
+    (broken or truncated text, an array, a scalar, ``null``, empty text) gives
+    all fields null. Each message is parsed once. Pass a narrower ``schema``
+    on branches that need only a few fields, so the parser skips the rest.
     """
-    parsed = F.from_json(F.col(text), schema, {"mode": "PERMISSIVE"})
-    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return df.withColumn(out, F.when(is_json_object(text), parsed).otherwise(empty))
+    return df.withColumn(out, F.from_json(F.col(text), schema, {"mode": "PERMISSIVE"}))
 
 
 def flatten_events(df: DataFrame, struct: str = "event") -> DataFrame:
