@@ -145,9 +145,7 @@ def duplicate_message_report(messages: DataFrame) -> DataFrame:
         )
     )
     text = decode_messages(grouped)
-    event_id = F.when(
-        is_json_object(RAW_TEXT), F.from_json(F.col(RAW_TEXT), "event_id string").getField("event_id")
-    )
+    event_id = F.from_json(F.col(RAW_TEXT), "event_id string").getField("event_id")
     return text.select("value_sha256", event_id.alias("event_id"), "copies", "first_broker_time",
                        "last_broker_time", "partitions")
 
