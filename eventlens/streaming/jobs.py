@@ -185,18 +185,30 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query; if one fails, stop the others and raise its error."""
+def await_all(queries: list[StreamingQuery], poll_seconds: float = 1.0) -> None:
+    """Wait until every query ends; if any fails, stop the others and raise.
+
+    All queries are watched at once, so a failure is noticed even while
+    another query runs continuously.
+    """
+    pending = list(queries)
     try:
-        for q in queries:
-            q.awaitTermination()
+        while pending:
+            for q in list(pending):
+                if not q.isActive:
+                    error = q.exception()
+                    if error is not None:
+                        raise RuntimeError(f"streaming query {q.name or q.id} failed: {error}")
+                    pending.remove(q)
+            if pending:
+                try:
+                    pending[0].awaitTermination(poll_seconds)
+                except Exception:
+                    continue
     finally:
-        failed = [q for q in queries if q.exception() is not None]
         for q in queries:
             if q.isActive:
                 q.stop()
-    if failed:
-        raise RuntimeError(f"streaming query {failed[0].name or failed[0].id} failed") from None
 
 
 def run_ingest_pipeline(messages: DataFrame, table_path: str, checkpoint_root: str, counts_path: str,

@@ -166,3 +166,22 @@ def test_bounded_dedupe_drops_redeliveries(spark):
     jobs.await_all([jobs.append_to_table(jobs.dedupe_stream(stream, within="1 day"), root + "/out", root + "/cp")])
     out = spark.read.parquet(root + "/out")
     assert sorted(r[0] for r in out.select("event_id").collect()) == ["d1", "d2", "d3"]
+
+
+def test_a_failing_query_fails_the_job(spark):
+    import pytest
+
+    root = tempfile.mkdtemp(prefix="fail-")
+    _stage(spark, root + "/in", BATCHES[:2], 0)
+
+    def broken(batch, batch_id):
+        raise ValueError("sink unavailable")  # made-up failure for the test
+
+    stream = read_event_stream(spark, root + "/in", options={"maxFilesPerTrigger": 1})
+    good = jobs.append_to_table(stream.select(*EVENT_COLUMNS), root + "/table", root + "/cp1",
+                                trigger={"processingTime": "1 second"})
+    bad = stream.writeStream.option("checkpointLocation", root + "/cp2").foreachBatch(broken) \
+        .trigger(availableNow=True).start()
+    with pytest.raises(RuntimeError):
+        jobs.await_all([good, bad])
+    assert not good.isActive and not bad.isActive
