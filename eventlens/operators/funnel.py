@@ -43,7 +43,7 @@ def funnel_progress(events: DataFrame, key: str = "user_id", steps=FUNNEL_STEPS,
             cond = cond & (F.unix_micros("event_timestamp") <= F.unix_micros("_t1") + F.lit(limit_us))
         # Grouping by the key alone keeps each step's table hash-partitioned by
         # key, so the next step's join shuffles only that step's events.
-        extra = [F.min("_t1").alias("_t1")] + ([F.first(by).alias(by)] if by else [])
+        extra = [F.min("_t1").alias("_t1")] + ([F.min(by).alias(by)] if by else [])
         reached = joined.where(cond).groupBy(key).agg(F.min("event_timestamp").alias("_t"), *extra)
         progress.append(reached)
     return progress
