@@ -80,3 +80,25 @@ def watermark_drop_profile(events: DataFrame, size: str = "1 minute", delay: str
         .agg(F.count(F.lit(1)).alias("events"), F.count_if(late).alias("dropped"))
         .withColumn("drop_share", F.round(F.col("dropped") / F.col("events"), 6))
     )
+
+
+def late_row_reconciliation(events: DataFrame, size: str = "1 minute", delay: str = "2 minutes",
+                            batch: str = "processing_timestamp") -> DataFrame:
+    """Windows a live count undercounted: full recount, live count and the rows dropped.
+
+    The live count is what a watermarked streaming count kept given each
+    row's arrival batch; the full count is the batch recount of every timed
+    row. Only windows that differ are returned.
+    """
+    from eventlens.operators.metrics import minute_event_counts
+
+    full = minute_event_counts(events, size).withColumnRenamed("event_count", "full_count")
+    live = minute_event_counts(kept_by_watermark(events, batch, size, delay=delay), size) \
+        .select(F.col("window_start").alias("_ws"), F.col("event_type").alias("_et"),
+                F.col("event_count").alias("live_count"))
+    cond = (full["window_start"] == live["_ws"]) & full["event_type"].eqNullSafe(live["_et"])
+    out = full.join(live, cond, "left").select(
+        "window_start", "window_end", "event_type", "full_count",
+        F.coalesce(F.col("live_count"), F.lit(0)).cast("long").alias("live_count"),
+    )
+    return out.withColumn("dropped", F.col("full_count") - F.col("live_count")).where(F.col("dropped") > 0)

@@ -272,3 +272,29 @@ FROM product_events e JOIN wm ON e.processing_timestamp = wm.batch
 WHERE e.event_timestamp IS NOT NULL
 GROUP BY 1
 """
+
+
+def late_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute windows where a live two-minute-bound count fell short of the full recount."""
+    from eventlens.operators.lateness import late_row_reconciliation as reconcile
+
+    return reconcile(_events(spark, tables_dir))
+
+
+LATE_ROW_RECONCILIATION_SQL = """
+WITH pb AS (SELECT processing_timestamp AS batch, max(event_timestamp) AS mx FROM product_events GROUP BY 1),
+wm AS (SELECT batch, max(mx) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                     - INTERVAL 2 MINUTE AS watermark FROM pb),
+rows AS (
+  SELECT date_trunc('minute', e.event_timestamp) AS window_start, e.event_type,
+         coalesce(date_trunc('minute', e.event_timestamp) + INTERVAL 1 MINUTE <= wm.watermark, false) AS late
+  FROM product_events e JOIN wm ON e.processing_timestamp = wm.batch
+  WHERE e.event_timestamp IS NOT NULL
+)
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, event_type,
+       count(*) AS full_count, count(*) FILTER (WHERE NOT late) AS live_count,
+       count(*) FILTER (WHERE late) AS dropped
+FROM rows
+GROUP BY 1, 2, 3
+HAVING count(*) FILTER (WHERE late) > 0
+"""
