@@ -57,3 +57,43 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/eventlens/{purpose}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``eventlens`` importable in Python workers, once per application.
+
+    Jobs that run Python on executors (``applyInPandas``, ``mapInPandas``)
+    pickle functions by module name. When the package was not installed on
+    the cluster or passed with ``--py-files``, this zips it into the shared
+    checkpoint folder and adds it with ``addPyFile``.
+    """
+    import io
+    import os
+    import zipfile
+
+    import eventlens
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(eventlens.__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in os.walk(root):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    path = f"{new_work_dir(spark, 'package')}/eventlens.zip"
+    jvm = sc._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)

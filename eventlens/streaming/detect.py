@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.operators.series import LOOKBACK, MIN_BASELINE, Z_THRESHOLD
+from eventlens.session import ship_package
 
 HOUR_US = 3_600_000_000
 
@@ -75,6 +76,7 @@ def zscore_stream(closed_buckets: DataFrame) -> DataFrame:
     Input: one row per closed (metric, segment, bucket) with its final value,
     arriving in bucket order per series. Output: the flagged points (append).
     """
+    ship_package(closed_buckets.sparkSession)
     return closed_buckets.groupBy("metric", "segment").applyInPandasWithState(
         _score_series, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
