@@ -33,6 +33,12 @@ class Vocabulary:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        endings: dict[bytes, set[int]] = {}
+        for token in ranks:
+            if len(token) > 2:
+                endings.setdefault(token[-3:], set()).add(len(token))
+        # Lengths that a token with these last three bytes can have, longest first.
+        self.sizes = {ending: (*sorted(sizes, reverse=True), 2, 1) for ending, sizes in endings.items()}
         self._halves: dict[int, tuple[int, int] | None] = {}
         self._fits: dict[tuple[int, int], bool] = {}
 
@@ -88,8 +94,21 @@ class Vocabulary:
 
     def encode(self, piece: bytes) -> list[int]:
         """The ids of one piece; a piece that is a token gives that token."""
-        whole = self.ranks.get(piece)
-        return [whole] if whole is not None else PrefixTokens(self, piece).ids()
+        return self.encode_all([piece])[0]
+
+    def encode_all(self, pieces: list[bytes]) -> list[list[int]]:
+        """The ids of each piece, taken in sorted order to share what equal beginnings store."""
+        found: list[list[int]] = [[]] * len(pieces)
+        prefixes = PrefixTokens(self)
+        for i in sorted(range(len(pieces)), key=pieces.__getitem__):
+            piece = pieces[i]
+            whole = self.ranks.get(piece)
+            if whole is None:
+                prefixes.turn_into(piece)
+                found[i] = prefixes.ids()
+            else:
+                found[i] = [whole]
+        return found
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -106,12 +125,22 @@ class PrefixTokens:
 
     def _last_token(self, end: int) -> int:
         words, data, last = self._vocabulary, self.data, self._last
-        for start in range(max(0, end - words.longest), end):
-            token = words.ranks.get(data[start:end])
+        for size in words.sizes.get(data[max(0, end - 3) : end], (2, 1)):
+            start = end - size
+            token = words.ranks.get(data[start:end]) if start >= 0 else None
             if token is not None and words.halves(token) and (not start or words.follows(last[start], token)):
                 return token
         raise ValueError(f"no token for byte {data[end - 1]}")
 
+    def turn_into(self, data: bytes) -> None:
+        """Hold ``data`` instead, keeping what belongs to a common beginning."""
+        same, most = 0, min(len(data), len(self.data))
+        while same < most and data[same] == self.data[same]:
+            same += 1
+        del self._last[same + 1 :]
+        self.data = data[:same]
+        self.append(data[same:])
+
     def append(self, data: bytes) -> None:
         """Add bytes at the end; what is stored for earlier prefixes stays."""
         begin = len(self.data)
@@ -153,8 +182,7 @@ def _vocabulary(path: str) -> Vocabulary:
 
 @functools.cache
 def _encoder(path: str) -> PieceEncoder:
-    encode = _vocabulary(path).encode
-    return PieceEncoder(lambda pieces: list(map(encode, pieces)))
+    return PieceEncoder(_vocabulary(path).encode_all)
 
 
 def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids", keep_text: bool = True) -> DataFrame:

@@ -35,17 +35,26 @@ BLOCK_IDS = 1 << 20
 BLOCK_HEAD = "<IQQ"
 
 
+def byte_characters() -> dict[int, int]:
+    """The printable character that stands for each byte in the vocabulary's tokens.
+
+    Printable Latin-1 characters stand for themselves, the others in order for
+    256 and up.
+    """
+    own = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {b: b for b in own} | {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in own)}
+
+
 @functools.cache
 def _encoder(path: str) -> PieceEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    # The pieces are already split, so the model alone encodes them; special
+    # tokens' strings in a text are then ordinary text.
+    model, characters = Tokenizer.from_file(path).model, byte_characters()
 
-    def encode(pieces: list[bytes]) -> list[list[int]]:
-        found = tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)
-        return [tuple(x.ids) for x in found]
+    def encode(pieces: list[bytes]) -> list[tuple[int, ...]]:
+        return [tuple([token.id for token in model.tokenize(piece.decode("latin-1").translate(characters))]) for piece in pieces]
 
     return PieceEncoder(encode)
 
