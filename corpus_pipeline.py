@@ -1,5 +1,59 @@
-"""The corpus pipeline: from raw documents to tokenized training text."""
+"""The corpus pipeline: from raw documents to tokenized training text.
+
+Every stage takes the session, the documents that the stages before it kept,
+and the folder of tables, and returns documents of the same columns; the last
+one returns token ids instead. ``run`` writes each stage's result as Parquet
+in the shared working folder and goes on from there.
+"""
 
 from __future__ import annotations
 
-STAGES = []
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventlens.llm import bpe, decontaminate, jaccard, suffixes, toxicity
+from eventlens.llm.staging import staged
+from eventlens.sources.tables import read_table
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave out documents that a model learned from the labels finds toxic."""
+    return toxicity.without_toxic(docs, read_table(spark, sf_dir, "labels"))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group that shares 80 % of its five-word shingles."""
+    return jaccard.one_of_each(docs, size=5, percent=80)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut strings of 200 bytes that occur more than once from the texts."""
+    return suffixes.without_repeated(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Leave out documents that contain a benchmark item."""
+    return decontaminate.without_items(docs, read_table(spark, sf_dir, "benchmark"))
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of every text, with the other columns of its document."""
+    return bpe.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), keep_text=False)
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near copies", drop_near_copies),
+    ("repeated passages", cut_repeated_passages),
+    ("benchmark leaks", drop_benchmark_leaks),
+    ("tokens", tokenize),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents of a folder of tables."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

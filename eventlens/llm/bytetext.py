@@ -149,3 +149,23 @@ def shingles(hashes: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarra
         total += hashes[i : i + n]
     whole = rows[:n] == rows[size - 1 :]
     return mix(total[whole]), rows[:n][whole]
+
+
+def shingle_sets(texts: Texts, size: int) -> list[np.ndarray]:
+    """The sorted distinct shingles of each row.
+
+    A row of fewer than ``size`` words has its whole sequence as the one
+    shingle; a row without words has none.
+    """
+    hashes, rows = words(texts)
+    found, owners = shingles(hashes, rows, size)
+    counts = np.bincount(rows, minlength=len(texts))
+    firsts = np.cumsum(counts) - counts
+    cuts = np.searchsorted(owners, np.arange(1, len(texts)))
+    sets = [np.unique(part) for part in np.split(found, cuts)]
+    for row in np.flatnonzero((counts > 0) & (counts < size)):
+        total = np.uint64(counts[row : row + 1])
+        for word in hashes[firsts[row] : firsts[row] + counts[row]]:
+            total = mix(total * np.uint64(_BASE) + word)
+        sets[row] = total
+    return sets
