@@ -33,6 +33,7 @@ LONGEST_MATCH = 4
 # What comparing two whole documents costs, in looked-up prefix entries.
 COMPARING = 20
 BROADCAST_IDS = 1_000_000
+PARITY_BITS = 2048
 
 
 def set_classes(docs: DataFrame, size: int) -> DataFrame:
@@ -100,8 +101,17 @@ def prefix_of(found: np.ndarray, percent: int, frequent: np.ndarray, counts: np.
     return match, found[order[: base + match]]
 
 
+def parity(found: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each of ``PARITY_BITS`` bits.
+
+    Two sets differ in at least as many shingles as their parities do in bits.
+    """
+    odd = np.bincount((found >> np.uint64(40)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def prefixes(docs: DataFrame, size: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``doc_id``, ``n``, ``match`` and ``prefix`` of every row with shingles."""
+    """``doc_id``, ``n``, ``match``, ``prefix`` and ``parity`` of every row with shingles."""
 
     def start():
         def compute(texts):
@@ -113,11 +123,13 @@ def prefixes(docs: DataFrame, size: int, percent: int, frequent: tuple[np.ndarra
                 pa.array([len(one) for one in sets], pa.int64()),
                 pa.array([match for match, _ in found], pa.int32()),
                 pa.ListArray.from_arrays(offsets, values),
+                pa.array([parity(one) for one in sets], pa.list_(pa.int64())),
             ]
 
         return compute
 
-    fields = [T.StructField("n", T.LongType()), T.StructField("match", T.IntegerType()), T.StructField("prefix", T.ArrayType(T.LongType()))]
+    fields = [T.StructField("n", T.LongType()), T.StructField("match", T.IntegerType())]
+    fields += [T.StructField(name, T.ArrayType(T.LongType())) for name in ("prefix", "parity")]
     return map_texts(docs.select("doc_id", "text"), "text", fields, start, keep_text=False).filter("n > 0")
 
 
@@ -126,6 +138,16 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
+def possible_pairs(pairs: DataFrame, offers: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) that can be similar by their parities, with the bits in which these differ."""
+    left = offers.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("parity_a"))
+    right = offers.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("parity_b"))
+    differing = F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    both = pairs.join(left, "a").join(right, "b").withColumn("bits", F.aggregate(differing, F.lit(0), lambda total, one: total + one))
+    # With d differing shingles the similarity is (n_a + n_b - d) / (n_a + n_b + d).
+    return both.filter((100 + percent) * F.col("bits") <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b", "bits")
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the pairs (``a``, ``b``) whose whole sets are similar enough."""
 
@@ -145,8 +167,18 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) ->
     return pairs.join(left, "a").join(right, "b").filter(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def _sizes_fit(left: str, right: str, percent: int) -> F.Column:
-    return (100 * F.least(left, right)) >= percent * F.greatest(left, right)
+def _enough_shared(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``doc_id``, ``doc_id_b``) of fitting sizes that meet at as many shingles as either asks for."""
+    fit = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
+    counts = [F.count("*").alias("shared"), F.min(F.least("match", "match_b")).alias("needed")]
+    return met.filter(fit).groupBy("doc_id", "doc_id_b").agg(*counts).filter("shared >= needed")
+
+
+def still_apart(pairs: DataFrame, near: DataFrame) -> DataFrame:
+    """The pairs whose ends aren't in one component yet."""
+    left, right = near.toDF("a", "of_a"), near.toDF("b", "of_b")
+    both = pairs.join(left, "a", "left").join(right, "b", "left")
+    return both.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -164,26 +196,33 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     offers = staged(every.join(classes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingle-prefixes")
     entries = offers.select("doc_id", "n", "match", F.explode("prefix").alias("shingle"))
 
-    # Link to the leader of each shingle first; leaders are the same for most shingles of near copies.
-    first = F.min(F.struct(F.xxhash64("doc_id").alias("order"), F.col("doc_id").alias("leader"), F.col("n").alias("leader_n")))
-    leaders = entries.groupBy("shingle").agg(first.alias("first"), F.count("*").alias("members")).filter("members > 1")
-    leaders = staged(leaders.select("shingle", "members", "first.leader", "first.leader_n"), "shingle-leaders")
+    # Link to a leader first: near copies agree on the leaders of most shingles.
+    chosen = [F.xxhash64("doc_id").alias("order"), *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "match"))]
+    leaders = entries.groupBy("shingle").agg(F.min(F.struct(*chosen)).alias("first"), F.count("*").alias("members")).filter("members > 1")
+    leaders = staged(leaders.select("shingle", "first.*").drop("order"), "shingle-leaders")
     shared = staged(entries.join(leaders, "shingle"), "shared-shingles")
-    ordered = (F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
-    compared = shared.filter((F.col("doc_id") != F.col("leader")) & _sizes_fit("n", "leader_n", percent)).select(*ordered).distinct()
-    compared = staged(compared, "compared-pairs")
-    links = staged(similar_pairs(compared, docs, size, percent), "leader-links")
+    led = _enough_shared(shared.filter("doc_id != doc_id_b"), percent)
+    led = led.groupBy("doc_id").agg(F.max(F.struct("shared", "doc_id_b")).alias("most")).select("doc_id", F.col("most.doc_id_b").alias("leader"))
+    compared = staged(led.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct(), "compared-pairs")
+    likely = staged(possible_pairs(compared, offers, percent), "likely-leaders")
+    links = staged(similar_pairs(likely, docs, size, percent), "leader-links")
     near = connected_components(links)
 
     # Then compare what shares enough prefix shingles and is still apart.
-    apart = shared.filter("members > 2").join(near.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    apart = apart.select("shingle", "doc_id", "n", "match", F.coalesce("component", "doc_id").alias("component"))
+    apart = shared.select("shingle", "doc_id", "n", "match").join(near.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    apart = apart.withColumn("component", F.coalesce("component", "doc_id"))
     mixed = apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     apart = staged(apart.join(staged(mixed.select("shingle"), "mixed-shingles"), "shingle"), "documents-apart")
     other = apart.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "match", "component")))
-    met = apart.join(other, "shingle").filter((F.col("doc_id") < F.col("doc_id_b")) & (F.col("component") != F.col("component_b")) & _sizes_fit("n", "n_b", percent))
-    met = met.groupBy(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).agg(F.count("*").alias("shared"), F.min(F.least("match", "match_b")).alias("needed"))
-    rest = staged(met.filter("shared >= needed").select("a", "b").join(compared, ["a", "b"], "left_anti"), "pairs-apart")
+    met = apart.join(other, "shingle").filter("doc_id < doc_id_b and component != component_b")
+    met = _enough_shared(met, percent).select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))
+    rest = staged(possible_pairs(met.join(compared, ["a", "b"], "left_anti"), offers, percent), "pairs-apart")
+    if not rest.isEmpty():
+        # The likeliest partner of each document joins most of them, so few pairs are left to compare.
+        likely = staged(rest.groupBy("a").agg(F.min_by("b", "bits").alias("b")), "likely-pairs")
+        links = staged(links.union(similar_pairs(likely, docs, size, percent)), "likely-links")
+        near = connected_components(links)
+        rest = staged(still_apart(rest.join(likely, ["a", "b"], "left_anti"), near), "last-pairs")
     if not rest.isEmpty():
         near = connected_components(links.union(similar_pairs(rest, docs, size, percent)))
 
