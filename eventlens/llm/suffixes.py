@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.llm.bytetext import RangeHash, Texts, mix, text_slices
+from eventlens.llm.bytetext import SLICE_BYTES, RangeHash, Texts, mix, text_slices
 from eventlens.llm.staging import map_texts, staged
 from eventlens.session import ship_package
 from eventlens.sources.tables import read_table
@@ -227,7 +227,7 @@ def sort_pieces(pieces: DataFrame, length: int) -> DataFrame:
         rows, size = [], 0
         for batch in batches:
             for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if size > 1 << 20 and row[:2] != rows[-1][:2]:
+                if size > SLICE_BYTES and row[:2] != rows[-1][:2]:
                     yield from solve(rows)
                     rows, size = [], 0
                 rows.append(row)
@@ -245,8 +245,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Documents without any are left out.
     """
     found = staged(find_stretches(docs, length), "stretches")
-    one = F.min(F.struct("doc_id", "first", "width", "at")).alias("one")
-    wholes = staged(found.groupBy("anchor", "whole").agg(F.count("*").alias("n"), one), "whole-stretches")
+    # Any one row stands for its equals; all its columns come from the same row.
+    one = [F.first(c).alias(c) for c in ("doc_id", "first", "width", "at")]
+    wholes = staged(found.groupBy("anchor", "whole").agg(F.count("*").alias("n"), *one), "whole-stretches")
     again = wholes.filter("n > 1").select("anchor", "whole")
     settled = found.join(staged(again, "settled-stretches"), ["anchor", "whole"], "left_semi")
     settled = settled.select("doc_id", F.col("first").alias("low"), (F.col("first") + F.col("width")).alias("high"))
@@ -254,7 +255,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     kinds = wholes.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).filter("kinds > 1 and least = 1")
     parts = F.ceil(F.col("kinds") / TOGETHER).cast("int")
     wanted = wholes.join(staged(kinds.select("anchor", parts.alias("parts")), "open-anchors"), "anchor")
-    wanted = wanted.select("anchor", F.pmod("whole", "parts").cast("int").alias("part"), "parts", (F.col("n") == 1).alias("single"), "one.*")
+    wanted = wanted.select("anchor", F.pmod("whole", "parts").cast("int").alias("part"), "parts", (F.col("n") == 1).alias("single"), "doc_id", "first", "width", "at")
     sorted_ = staged(sort_pieces(cut_pieces(docs, staged(wanted, "open-stretches"), length), length), "sorted-suffixes")
 
     # Strings of anchors dealt out in parts may be repeated in another part.
