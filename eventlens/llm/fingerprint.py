@@ -69,7 +69,7 @@ def with_next_text(docs: DataFrame, key: str, text: str) -> DataFrame:
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.withColumn("_order", F.coalesce(F.col(key), F.lit(-(1 << 52))).cast("double"))
     cuts = docs.approxQuantile("_order", [i / parts for i in range(1, parts)], 0.2 / parts)
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
     docs = Bucketizer(splits=splits, inputCol="_order", outputCol="stretch").transform(docs)
     firsts = docs.groupBy("stretch").agg(F.min("_order").alias("_order")).orderBy("stretch").collect()
     places = [(row["_order"], firsts[i - 1]["stretch"]) for i, row in enumerate(firsts)]

@@ -317,7 +317,8 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 def without_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The documents with repeated strings cut from ``text``; characters cut in part go too."""
     whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    return remove_repeated(docs, length).withColumn("text", whole).select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    return remove_repeated(rows, length).select(F.col("row").withField("text", whole).alias("row")).select("row.*")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
