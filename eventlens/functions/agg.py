@@ -10,10 +10,11 @@ def money_sum(c, zero_when_empty: bool = True) -> Column:
     """Exact sum of a money column to cents, as ``decimal(18,2)``.
 
     Summing decimals instead of doubles keeps totals exact and independent of
-    the order rows arrive in, so reruns and partitionings agree.
+    the order rows arrive in, so reruns and partitionings agree. An amount too
+    large for the type counts as missing and doesn't stop the job.
     """
     col = F.col(c) if isinstance(c, str) else c
-    total = F.sum(col.cast(MONEY)).cast(MONEY)
+    total = F.sum(col.try_cast(MONEY)).try_cast(MONEY)
     return F.coalesce(total, F.lit(0).cast(MONEY)) if zero_when_empty else total
 
 

@@ -14,9 +14,9 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # ISO-8601 date and time: T or space, optional fraction, Z or +hh:mm or none.
 ISO_TIMESTAMP_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
 )
-_ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+_ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c) -> Column:

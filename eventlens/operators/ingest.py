@@ -30,10 +30,26 @@ def readable_text(value: str = "value") -> Column:
     return F.make_valid_utf8(F.col(value).cast("string"))
 
 
+# Only standard JSON: no single-quoted text, no NaN or Infinity.
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def read_json_object(text, schema: T.StructType) -> Column:
+    """The text's one JSON object as a struct; null for anything else.
+
+    The parser stops after the first complete value. Inside an array it has
+    to read on, so text behind the object makes the whole broken.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    found = F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
+    return F.when(F.size(found) == 1, found[0])
+
+
 def is_json_object(text) -> Column:
     """True when the text holds exactly one JSON object (not an array or scalar)."""
+    one_field = T.StructType([T.StructField("event_id", T.StringType())])
     t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.json_object_keys(t).isNotNull(), F.lit(False))
+    return F.coalesce(F.json_object_keys(t).isNotNull() & read_json_object(t, one_field).isNotNull(), F.lit(False))
 
 
 def parse_events(df: DataFrame, text: str = RAW_TEXT, schema: T.StructType = WIRE_SCHEMA,
@@ -47,7 +63,7 @@ def parse_events(df: DataFrame, text: str = RAW_TEXT, schema: T.StructType = WIR
     all fields null. Each message is parsed once. Pass a narrower ``schema``
     on branches that need only a few fields, so the parser skips the rest.
     """
-    return df.withColumn(out, F.from_json(F.col(text), schema, {"mode": "PERMISSIVE"}))
+    return df.withColumn(out, read_json_object(text, schema))
 
 
 def flatten_events(df: DataFrame, struct: str = "event") -> DataFrame:

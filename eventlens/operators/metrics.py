@@ -238,3 +238,52 @@ def preview_events(events: DataFrame, n: int = 20) -> DataFrame:
 def schema_report(events: DataFrame) -> str:
     """The table schema as the tree ``printSchema`` shows."""
     return events.schema.treeString()
+
+
+def table_profile(table: DataFrame) -> DataFrame:
+    """One row per column: place, name, type, rows, null rows and distinct values.
+
+    Each column is first reduced to its distinct values with their counts, so
+    exact distinct counts need no wide intermediate rows.
+    """
+    kinds = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(table.schema, 1)]
+    cells = F.array(*(F.struct(F.lit(i).alias("position"), _cell(name, kind).alias("value")) for i, name, kind in kinds))
+    values = table.select(F.explode(cells).alias("cell")).groupBy("cell.position", "cell.value").agg(F.count(F.lit(1)).alias("n"))
+    counts = values.groupBy("position").agg(
+        F.sum("n").alias("row_count"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_rows"),
+        F.count("value").alias("distinct_values"),
+    )
+    names = F.array(*(F.struct(F.lit(i).alias("position"), F.lit(name).alias("column_name"), F.lit(kind).alias("data_type")) for i, name, kind in kinds))
+    listed = table.sparkSession.range(1).select(F.inline(names))
+    found = listed.join(counts, "position", "left")
+    return found.select("position", "column_name", "data_type", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "null_rows", "distinct_values")))
+
+
+def _cell(name: str, kind: str) -> Column:
+    """A value as text that is equal exactly where values are equal; -0.0 counts as 0.0."""
+    if kind in ("double", "float"):
+        return (F.col(name) + F.lit(0.0)).cast("string")
+    return F.unix_micros(name).cast("string") if kind == "timestamp" else F.col(name).cast("string")
+
+
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """Users of each weekly cohort who are active so many weeks after their first.
+
+    Weeks start on Monday, in UTC. Every cohort has a row for each week up to
+    the last one of the table, also where nobody came back.
+    """
+    day = utc_day("event_timestamp")
+    week = F.date_sub(day, F.weekday(day))
+    seen = events.where("user_id is not null and event_timestamp is not null").select("user_id", week.alias("week")).distinct()
+    users = seen.groupBy("user_id").agg(F.min("week").alias("cohort_week"), F.collect_list("week").alias("weeks"))
+    since = F.explode("weeks").alias("week")
+    active = users.select("cohort_week", since).groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active_users"))
+    # The counts have a row per pair of weeks, so few that one window can span them.
+    last = F.max("week").over(Window.partitionBy())
+    cohorts = active.withColumn("last", last).where("week = cohort_week")
+    steps = F.explode(F.sequence(F.lit(0), F.floor(F.datediff("last", "cohort_week") / 7).cast("int"))).alias("weeks_since")
+    grid = cohorts.select("cohort_week", F.col("active_users").alias("cohort_users"), steps)
+    active = active.select("cohort_week", F.floor(F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"), "active_users")
+    found = grid.join(active, ["cohort_week", "weeks_since"], "left").withColumn("active_users", F.coalesce("active_users", F.lit(0)))
+    return found.select("cohort_week", "weeks_since", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention"))

@@ -6,13 +6,14 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.functions.schema import (
     ALLOWED_CURRENCIES, EVENT_TYPES, PAYLOAD_FIELDS, REQUIRED_FIELDS, TYPE_PAYLOAD,
     WIRE_FIELDS,
 )
 from eventlens.functions.time import utc_day
-from eventlens.operators.ingest import decode_messages, is_json_object, RAW_TEXT
+from eventlens.operators.ingest import decode_messages, is_json_object, RAW_TEXT, read_json_object
 
 # Contract rule names, in the order violations are listed.
 RULES = [
@@ -145,7 +146,7 @@ def duplicate_message_report(messages: DataFrame) -> DataFrame:
         )
     )
     text = decode_messages(grouped)
-    event_id = F.from_json(F.col(RAW_TEXT), "event_id string").getField("event_id")
+    event_id = read_json_object(RAW_TEXT, T.StructType([T.StructField("event_id", T.StringType())])).getField("event_id")
     return text.select("value_sha256", event_id.alias("event_id"), "copies", "first_broker_time",
                        "last_broker_time", "partitions")
 

@@ -59,13 +59,19 @@ def _baseline(keys: list[str], lookback: int) -> Window:
 
 
 def rolling_stats(series: DataFrame, keys: list[str] = SERIES_KEYS, lookback: int = LOOKBACK) -> DataFrame:
-    """Mean and sample deviation of the previous ``lookback`` points' non-null values."""
+    """Mean and sample deviation of the previous ``lookback`` points' non-null values.
+
+    Equal values give exactly their value and a deviation of 0, which sums of
+    floating-point numbers would miss by a little.
+    """
     w = _baseline(keys, lookback)
+    low, n = F.min("value").over(w), F.count("value").over(w)
+    constant = low == F.max("value").over(w)
     return series.select(
         "*",
-        F.count("value").over(w).cast("int").alias("baseline_n"),
-        F.avg("value").over(w).alias("baseline_mean"),
-        F.stddev_samp("value").over(w).alias("baseline_sd"),
+        n.cast("int").alias("baseline_n"),
+        F.when(constant, low).otherwise(F.avg("value").over(w)).alias("baseline_mean"),
+        F.when(constant & (n > 1), F.lit(0.0)).otherwise(F.stddev_samp("value").over(w)).alias("baseline_sd"),
     )
 
 

@@ -8,12 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import utc_day
-from eventlens.operators.metrics import daily_summary
+from eventlens.operators.metrics import daily_summary, hourly_summary
 from eventlens.sources.sinks import overwrite_partitions
 
-SUMMARY_COLUMNS = ["event_date", "events", "users", "sessions", "views", "clicks", "carts", "checkouts",
-                   "purchases", "units", "revenue", "avg_view_seconds"]
-
 
 def _on_dates(events: DataFrame, dates: list[_dt.date]) -> DataFrame:
     """Rows whose event time falls on one of ``dates``, as a range filter the scan can use."""
@@ -25,18 +22,33 @@ def _on_dates(events: DataFrame, dates: list[_dt.date]) -> DataFrame:
     return events.where(cond)
 
 
+def _stored(summary: DataFrame, path: str) -> DataFrame:
+    """The summary table at ``path``, also while it has no rows yet."""
+    return summary.sparkSession.read.schema(summary.schema).parquet(path).select(*summary.columns)
+
+
+def _materialize(summary: DataFrame, path: str, dates: list[_dt.date] | None) -> DataFrame:
+    overwrite_partitions(summary, path, "event_date")
+    stored = _stored(summary, path)
+    return stored if dates is None else stored.where(F.col("event_date").isin(sorted(set(dates))))
+
+
 def materialize_daily_summary(events: DataFrame, path: str, dates: list[_dt.date] | None = None) -> DataFrame:
     """Recompute the daily summary of ``dates`` (default: every date) from all rows.
 
     Only the partitions of those dates are replaced, so reruns are idempotent
     and pick up late rows without touching other dates. Returns the table's
-    rows for the given dates.
+    rows for the given dates, none for a date without events.
     """
     scoped = events if dates is None else _on_dates(events, dates)
-    summary = daily_summary(scoped, day="event_date")
-    overwrite_partitions(summary, path, "event_date")
-    stored = events.sparkSession.read.parquet(path).select(*SUMMARY_COLUMNS)
-    return stored if dates is None else stored.where(F.col("event_date").isin(sorted(set(dates))))
+    return _materialize(daily_summary(scoped, day="event_date"), path, dates)
+
+
+def materialize_hourly_summary(events: DataFrame, path: str, dates: list[_dt.date] | None = None) -> DataFrame:
+    """Like :func:`materialize_daily_summary`, with a row per hour of each date."""
+    scoped = events if dates is None else _on_dates(events, dates)
+    hourly = hourly_summary(scoped)
+    return _materialize(hourly.select(utc_day("hour").alias("event_date"), *hourly.columns), path, dates)
 
 
 def touched_dates(events: DataFrame, since: _dt.datetime) -> DataFrame:
@@ -58,5 +70,4 @@ def refresh_summaries(events: DataFrame, path: str, since: _dt.datetime) -> Data
     scoped = events.join(touched, utc_day("event_timestamp") == touched["event_date"], "left_semi")
     summary = daily_summary(scoped, day="event_date")
     overwrite_partitions(summary, path, "event_date")
-    stored = events.sparkSession.read.parquet(path).select(*SUMMARY_COLUMNS)
-    return stored.join(touched, "event_date", "left_semi")
+    return _stored(summary, path).join(touched, "event_date", "left_semi")

@@ -298,3 +298,33 @@ FROM rows
 GROUP BY 1, 2, 3
 HAVING count(*) FILTER (WHERE late) > 0
 """
+
+
+def event_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, nulls and distinct values of every column of the event table."""
+    return m.table_profile(_events(spark, tables_dir))
+
+
+def weekly_user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users of each weekly cohort come back in later weeks."""
+    return m.weekly_retention(_events(spark, tables_dir))
+
+
+WEEKLY_USER_RETENTION_SQL = """
+WITH seen AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', event_timestamp) AS DATE) AS week
+  FROM product_events WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL
+), cohorts AS (SELECT user_id, min(week) AS cohort_week FROM seen GROUP BY 1
+), active AS (
+  SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_since, count(*) AS n
+  FROM seen JOIN cohorts USING (user_id) GROUP BY 1, 2
+), sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY 1
+), grid AS (
+  SELECT cohort_week, cohort_users,
+         CAST(unnest(range(0, CAST(((SELECT max(week) FROM seen) - cohort_week) / 7 AS BIGINT) + 1)) AS INTEGER) AS weeks_since
+  FROM sizes
+)
+SELECT cohort_week, weeks_since, cohort_users, coalesce(n, 0) AS active_users,
+       coalesce(n, 0) / CAST(cohort_users AS DOUBLE) AS retention
+FROM grid LEFT JOIN active USING (cohort_week, weeks_since)
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators import ingest, quality, summaries
-from eventlens.plans.metrics import DAILY_SUMMARY_SQL
+from eventlens.plans.metrics import DAILY_SUMMARY_SQL, HOURLY_SUMMARY_SQL
 from eventlens.plans.quality import default_as_of
 from eventlens.session import new_work_dir
 from eventlens.sources.sinks import publish_messages, write_json_lines
@@ -29,6 +29,16 @@ def materialize_daily_summary(spark: SparkSession, tables_dir: str, dates: list[
 MATERIALIZE_DAILY_SUMMARY_SQL = DAILY_SUMMARY_SQL.replace("AS day,", "AS event_date,", 1)
 
 
+def materialize_hourly_summary(spark: SparkSession, tables_dir: str, dates: list[_dt.date] | None = None,
+                               summary_path: str | None = None) -> DataFrame:
+    """Store hourly summaries of ``dates`` (default all) in a date-partitioned table."""
+    path = summary_path or new_work_dir(spark, "hourly-summary")
+    return summaries.materialize_hourly_summary(_events(spark, tables_dir), path, dates)
+
+
+MATERIALIZE_HOURLY_SUMMARY_SQL = "SELECT CAST(hour AS DATE) AS event_date, * FROM (" + HOURLY_SUMMARY_SQL + ")"
+
+
 def refresh_summaries_for_late_rows(spark: SparkSession, tables_dir: str, since: _dt.datetime | None = None,
                                     summary_path: str | None = None) -> DataFrame:
     """Recompute the summaries of dates touched by rows ingested after ``since``.

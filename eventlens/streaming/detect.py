@@ -40,10 +40,10 @@ def score_point(history: list, value, lookback: int = LOOKBACK, min_baseline: in
     base = [v for v in history[-lookback:] if v is not None and not np.isnan(v)]
     if value is None or np.isnan(value) or len(base) < min_baseline:
         return None
+    if min(base) == max(base):  # rounding would give a constant baseline a small deviation
+        return (base[0], 0.0, None) if value != base[0] else None
     mean = float(np.mean(base))
     sd = float(np.std(base, ddof=1))
-    if sd == 0:
-        return (mean, sd, None) if value != mean else None
     z = _round6((value - mean) / sd)
     return (mean, sd, z) if abs(z) > threshold else None
 

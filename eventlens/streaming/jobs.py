@@ -74,12 +74,12 @@ def purchase_volume_stream(events: DataFrame, size: str = "1 hour", delay: str =
         .agg(
             F.count(F.lit(1)).alias("purchases"),
             F.sum("quantity").alias("_units"),
-            F.sum(F.col("total_amount").cast(MONEY)).alias("_revenue"),
+            F.sum(F.col("total_amount").try_cast(MONEY)).alias("_revenue"),
         )
         .select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "currency", "purchases",
             F.coalesce(F.col("_units"), F.lit(0)).cast("long").alias("units"),
-            F.coalesce(F.col("_revenue"), F.lit(0)).cast(MONEY).alias("revenue"),
+            F.coalesce(F.col("_revenue"), F.lit(0)).try_cast(MONEY).alias("revenue"),
         )
     )
 
