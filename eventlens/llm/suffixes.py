@@ -31,6 +31,9 @@ LENGTH = 200
 # Stretches of one anchor that are sorted together; more are dealt out by hash.
 TOGETHER = 256
 BROADCAST_ROWS = 1_000_000
+# Strings that are looked up together across the parts of an anchor.
+BLOCK = 16
+NAMES = ["doc_id", "low", "high", "core", "strings", "places"]
 STRETCH = "anchor long, whole long, doc_id long, first int, width int, at int"
 
 
@@ -89,8 +92,8 @@ class SuffixSorter:
 
     def __init__(self, data: np.ndarray, length: int):
         self._data, self._length = data, length
-        self._ranges = RangeHash(data)
-        self.whole = self._ranges.windows(length)
+        self.ranges = RangeHash(data)
+        self.whole = self.ranges.windows(length)
         self._steps = [1 << i for i in reversed(range(length.bit_length()))]
 
     def common(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -102,7 +105,7 @@ class SuffixSorter:
             ends = found + step
             fits = ends <= self._length
             ends = np.where(fits, ends, found)
-            same = fits & (self._ranges.of(x + found, x + ends) == self._ranges.of(y + found, y + ends))
+            same = fits & (self.ranges.of(x + found, x + ends) == self.ranges.of(y + found, y + ends))
             found[same] = ends[same]
         shared[unlike] = found
         return shared
@@ -186,11 +189,13 @@ def cut_pieces(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 def sort_pieces(pieces: DataFrame, length: int) -> DataFrame:
     """Repeated starts among pieces of equal anchors.
 
-    Rows with ``doc_id`` give starts ``low`` to ``high`` found repeated. For
-    anchors dealt out in parts, rows with ``string`` hold the hash of one
-    string per part, with its place if nothing in the part equals it.
+    Rows without ``core`` give starts ``low`` to ``high`` found repeated. For
+    anchors dealt out in parts, rows with ``core`` hold hashes of up to
+    ``BLOCK`` neighbouring ``strings`` and of the bytes that they share. They
+    ask for equals in other parts if they have ``places``; the others stand
+    for strings that are known to be in a part.
     """
-    schema = "doc_id long, low int, high int, string long"
+    schema = "doc_id long, low int, high int, core long, strings array<long>, places array<int>"
 
     def solve(rows):
         anchor, part, parts, single, doc_id, first, width, at, piece = zip(*rows)
@@ -204,24 +209,39 @@ def sort_pieces(pieces: DataFrame, length: int) -> DataFrame:
         behind = at[owner] - offset  # how far the anchor lies behind the string's start
         sorter = SuffixSorter(data, length)
         found = sorter.repeated(suffixes, group[owner] * (length + 1) + behind)
-        result = []
         hit = np.flatnonzero(found & single[owner])
         if len(hit):
             cut = np.flatnonzero(np.append(True, (np.diff(hit) > 1) | (np.diff(owner[hit]) > 0)))
             low, high = hit[cut], hit[np.append(cut[1:], len(hit)) - 1]
             of = owner[low]
-            result.append((doc_id[of], first[of] + offset[low], first[of] + offset[high], None))
+            starts = [pa.array((first[of] + offset[x]).astype(np.int32)) for x in (low, high)]
+            none = [pa.nulls(len(of), kind) for kind in (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([pa.array(doc_id[of]), *starts, *none], NAMES)
         dealt = np.flatnonzero(parts[owner] > 1)
-        if len(dealt):
-            strings = mix(sorter.whole[suffixes[dealt]] + behind[dealt].astype(np.uint64)).view(np.int64)
-            _, once = np.unique(np.stack([group[owner[dealt]], strings]), axis=1, return_index=True)
-            dealt, strings = dealt[once], strings[once]
-            place = first[owner[dealt]] + offset[dealt]
-            asks = ~found[dealt] & single[owner[dealt]]
-            result.append((np.where(asks, doc_id[owner[dealt]], -1), np.where(asks, place, -1), np.where(asks, place, -1), strings))
-        for ids, low, high, strings in result:
-            strings = pa.nulls(len(ids), pa.int64()) if strings is None else pa.array(strings)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)), strings], ["doc_id", "low", "high", "string"])
+        if not len(dealt):
+            return
+        asks = ~found[dealt] & single[owner[dealt]]
+        strings = mix(sorter.whole[suffixes[dealt]] + behind[dealt].astype(np.uint64)).view(np.int64)
+        block = behind[dealt] // BLOCK
+        start = suffixes[dealt] + behind[dealt] - block * BLOCK
+        cores = mix(sorter.ranges.of(start, start + length - BLOCK + 1) + block.astype(np.uint64)).view(np.int64)
+        places, of = first[owner[dealt]] + offset[dealt], owner[dealt]
+        for chosen, key in ((np.flatnonzero(asks), of), (np.flatnonzero(~asks), group[of])):
+            _, once = np.unique(np.stack([key[chosen], strings[chosen]]), axis=1, return_index=True)
+            chosen = chosen[once]
+            chosen = chosen[np.lexsort((cores[chosen], key[chosen]))]
+            if not len(chosen):
+                continue
+            new = np.append(True, (np.diff(cores[chosen]) != 0) | (np.diff(key[chosen]) != 0))
+            cuts = np.append(np.flatnonzero(new), len(chosen)).astype(np.int32)
+            head = chosen[new]
+            asking = key is of
+            nothing = pa.nulls(len(head), pa.int32())
+            yield pa.RecordBatch.from_arrays([
+                pa.array(doc_id[of[head]]), nothing, nothing, pa.array(cores[head]),
+                pa.ListArray.from_arrays(cuts, strings[chosen]),
+                pa.ListArray.from_arrays(cuts, places[chosen].astype(np.int32)) if asking else pa.nulls(len(head), pa.list_(pa.int32())),
+            ], NAMES)
 
     def run(batches):
         rows, size = [], 0
@@ -258,11 +278,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     wanted = wanted.select("anchor", F.pmod("whole", "parts").cast("int").alias("part"), "parts", (F.col("n") == 1).alias("single"), "doc_id", "first", "width", "at")
     sorted_ = staged(sort_pieces(cut_pieces(docs, staged(wanted, "open-stretches"), length), length), "sorted-suffixes")
 
-    # Strings of anchors dealt out in parts may be repeated in another part.
-    across = sorted_.filter("string is not null").groupBy("string")
-    asking = F.collect_list(F.when(F.col("low") >= 0, F.struct("doc_id", "low", "high"))).alias("asking")
-    across = across.agg(F.count("*").alias("n"), asking).filter("n > 1").select(F.explode("asking").alias("place")).select("place.*")
-    starts = settled.union(sorted_.filter("string is null").select("doc_id", "low", "high")).union(across)
+    # Strings of anchors dealt out in parts may be repeated in another part,
+    # and only where the bytes that neighbouring strings share are.
+    blocks = sorted_.filter("core is not null")
+    cores = staged(blocks.groupBy("core").agg(F.count("*").alias("n")).filter("n > 1").select("core"), "shared-cores")
+    pairs = F.arrays_zip("strings", F.coalesce("places", F.transform("strings", lambda _: F.lit(-1)))).alias("pairs")
+    strings = blocks.join(cores, "core").select("doc_id", pairs).select("doc_id", F.explode("pairs").alias("one"))
+    asking = F.collect_list(F.when(F.col("one.1") >= 0, F.struct("doc_id", F.col("one.1").alias("low"), F.col("one.1").alias("high"))))
+    across = strings.groupBy("one.strings").agg(F.count("*").alias("n"), asking.alias("asking")).filter("n > 1")
+    across = across.select(F.explode("asking").alias("place")).select("place.*")
+    starts = settled.union(sorted_.filter("core is null").select("doc_id", "low", "high")).union(across)
 
     def merge(batches):
         for batch in batches:
