@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.llm.pieces import PieceEncoder
-from eventlens.llm.staging import map_texts
-from eventlens.session import ship_package
+from eventlens.llm.staging import map_texts, prepare_workers
 from eventlens.sources.tables import read_table
 
 NEVER = 1 << 62
@@ -206,7 +205,7 @@ def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", ids: str =
 
 def decode_ids(df: DataFrame, ranks_path: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """Add the bytes that token ids stand for; a null list gives no bytes."""
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     kept = [c for c in df.columns if c != decoded]
     schema = T.StructType([df.schema[c] for c in kept] + [T.StructField(decoded, T.BinaryType())])
     at = [df.columns.index(c) for c in kept]

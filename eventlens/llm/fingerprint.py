@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.bytetext import text_slices
-from eventlens.session import ship_package
+from eventlens.llm.staging import prepare_workers
 from eventlens.sources.tables import read_table
 
 BUCKETS = 1024
@@ -86,7 +86,7 @@ def edited_likeness(docs: DataFrame) -> DataFrame:
     the next document. A null text reads as empty. Rows with equal ids follow
     each other in the order of their texts.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     schema = (
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
         "near_edited double, near_next double"

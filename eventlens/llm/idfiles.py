@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 from eventlens.llm.files import new_file, open_path
 from eventlens.llm.huffman import CHECKPOINT, Coder, code_lengths
 from eventlens.llm.pieces import PieceEncoder
-from eventlens.llm.staging import map_texts, staged
-from eventlens.session import new_work_dir, ship_package
+from eventlens.llm.staging import map_texts, prepare_workers, staged
+from eventlens.session import new_work_dir
 from eventlens.sources.tables import read_table
 
 MAGIC = b"TIDS"
@@ -140,7 +140,7 @@ def write_id_files(packed: DataFrame, folder: str, size: int = 1 << 16, key: str
             out.close()
             yield pa.RecordBatch.from_pydict({"first": [first], "path": [path], "n_ids": [total]})
 
-    ship_package(packed.sparkSession)
+    prepare_workers(packed.sparkSession)
     parts = int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = packed.select(F.col(key).cast("long").alias(key), "ids").repartitionByRange(parts, key).sortWithinPartitions(key)
     return staged(ordered.mapInArrow(write, "first long, path string, n_ids long"), "id-files")
@@ -167,7 +167,7 @@ def read_id_files(files: DataFrame) -> DataFrame:
     ids as little-endian unsigned 32-bit integers. Only the sizes of the files,
     one row each, pass through the driver.
     """
-    ship_package(files.sparkSession)
+    prepare_workers(files.sparkSession)
     listed = sorted(files.collect(), key=lambda row: (row["first"], row["n_ids"], row["path"]))
     begins = np.cumsum([0] + [row["n_ids"] for row in listed]).tolist()
     spark = files.sparkSession

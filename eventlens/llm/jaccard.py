@@ -23,8 +23,7 @@ from pyspark.sql import types as T
 
 from eventlens.llm.bytetext import shingle_sets, text_slices
 from eventlens.llm.components import connected_components
-from eventlens.llm.staging import map_texts, staged
-from eventlens.session import ship_package
+from eventlens.llm.staging import map_texts, prepare_workers, staged
 from eventlens.sources.tables import read_table
 
 # Shingles in more than this share of the documents count as frequent.
@@ -59,7 +58,7 @@ def frequent_shingles(docs: DataFrame, size: int, least: int) -> tuple[np.ndarra
     a share of the documents, the number of frequent shingles is bounded by the
     mean length of a document over that share.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def count(batches):
         held, waiting = [], 0

@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.llm.staging import staged
-from eventlens.session import ship_package
+from eventlens.llm.staging import prepare_workers, staged
 from eventlens.sources.tables import read_table
 
 # Elements that hold no text of the page, and those read up to their end tag.
@@ -177,7 +176,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     Hosts with many pages are dealt into groups of about ``PAGES_TOGETHER``,
     each large enough to show what its pages repeat.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     kinds = {field.name: field for field in pages.schema}
     schema = T.StructType([kinds["page_id"], kinds["url"], T.StructField("text", T.StringType()), T.StructField("blocks", T.ArrayType(T.StringType()))])
 

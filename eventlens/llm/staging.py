@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.llm.bytetext import Texts, text_slices
 from eventlens.session import new_work_dir, ship_package
 
+BATCH_ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1_000
+
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared working folder and read it back.
@@ -24,6 +27,17 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the package importable in Python workers and keep their batches small.
+
+    Text rows are large, so batches of the default 10,000 rows would hold much
+    of an executor's memory. A lower limit of the session stays.
+    """
+    ship_package(spark)
+    if int(spark.conf.get(BATCH_ROWS_SETTING)) not in range(1, BATCH_ROWS + 1):
+        spark.conf.set(BATCH_ROWS_SETTING, BATCH_ROWS)
+
+
 def map_texts(
     df: DataFrame,
     text: str,
@@ -37,7 +51,7 @@ def map_texts(
     slice to one array per field. Other columns stay; one that has the name of
     a new field is replaced. A null text reads as empty.
     """
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     new = {field.name for field in fields}
     kept = [i for i, c in enumerate(df.columns) if c not in new and (keep_text or c != text)]
     at = df.columns.index(text)

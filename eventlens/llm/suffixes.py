@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.llm.bytetext import SLICE_BYTES, RangeHash, Texts, mix, text_slices
-from eventlens.llm.staging import map_texts, staged
-from eventlens.session import ship_package
+from eventlens.llm.staging import map_texts, prepare_workers, staged
 from eventlens.sources.tables import read_table
 
 LENGTH = 200
@@ -73,7 +72,7 @@ def stretches(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
 
 def find_stretches(docs: DataFrame, length: int) -> DataFrame:
     """The stretches of all texts; texts shorter than ``length`` have none."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def run(batches):
         for batch in batches:

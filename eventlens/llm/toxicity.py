@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.llm.bytetext import PUNCTUATION, Texts, lower_hash, mix, text_slices, word_spans
-from eventlens.llm.staging import hashed_sample, map_texts
-from eventlens.session import ship_package
+from eventlens.llm.staging import hashed_sample, map_texts, prepare_workers
 from eventlens.sources.tables import read_table
 
 FEATURE_BITS = 20
@@ -91,7 +90,7 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
 
     Rows without a label are left out. Without any rows all scores are 0.5.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
 
     def fit(batches):
         examples = []
@@ -102,7 +101,7 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
                 order = np.argsort(owners, kind="stable")
                 cuts = np.searchsorted(owners[order], np.arange(1, len(texts)))
                 for i, part in enumerate(np.split(found[order], cuts)):
-                    examples.append((np.unique(part), int(labels[texts.first_row + i])))
+                    examples.append((np.unique(part).astype(np.int32), int(labels[texts.first_row + i])))
         model = fit_ftrl(examples)
         used = np.flatnonzero(model.weights)
         rows = [pa.array(np.append(used, -1)), pa.array(np.append(model.weights[used], model.bias))]

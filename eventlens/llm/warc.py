@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.files import new_file, open_path
-from eventlens.llm.staging import hashed_sample, staged
-from eventlens.session import new_work_dir, ship_package
+from eventlens.llm.staging import hashed_sample, prepare_workers, staged
+from eventlens.session import new_work_dir
 from eventlens.sources.tables import read_table
 
 DICTIONARY_MAGIC = 0x184D2A5D
@@ -83,7 +83,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     The dictionary is built from at most ``SAMPLE_RECORDS`` pages. Every row
     gives one record, rows with equal page ids too.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     rows = with_revisits(pages.select("page_id", "url", "html"), "page_id", "html", min_revisit_bytes)
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     sample = hashed_sample(pages.select("page_id", "url", "html"), "page_id", SAMPLE_RECORDS).toPandas()
@@ -138,7 +138,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     A revisit reports the length and digest of the payload it stands for.
     """
-    ship_package(archives.sparkSession)
+    prepare_workers(archives.sparkSession)
 
     def page(uri: str | None) -> int | None:
         return int(uri.rpartition(":")[2][:-1]) if uri else None
