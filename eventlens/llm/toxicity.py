@@ -108,7 +108,9 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
         yield pa.RecordBatch.from_arrays(rows, ["feature", "weight"])
 
     rows_in = labelled.filter("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    found = rows_in.repartition(1).mapInArrow(fit, "feature long, weight double").toPandas()
+    # The weights depend on the order of the rows, so that is fixed by their content.
+    ordered = rows_in.repartition(1).sortWithinPartitions(F.xxhash64("text", "toxic"))
+    found = ordered.mapInArrow(fit, "feature long, weight double").toPandas()
     model = Model(np.zeros(1 << FEATURE_BITS), 0.0)
     for feature, weight in zip(found["feature"], found["weight"]):
         if feature < 0:
