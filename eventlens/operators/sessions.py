@@ -2,8 +2,8 @@
 
 A heavy user (an automated crawler, say) can own a large share of all rows,
 so nothing here puts all of one user's rows in one task. Gap sessions are
-numbered per (user, 10-minute) slice and stitched together through a small
-per-slice summary; per-session metrics are partial aggregates.
+stitched together from one summary row per user and 10-minute slice;
+per-session metrics are partial aggregates.
 """
 
 from __future__ import annotations
@@ -38,6 +38,31 @@ def first_by_time(value: str, ts: str = "event_timestamp", tiebreak: str = "even
     return F.min_by(F.col(value), order)
 
 
+def _sliced(events: DataFrame, slice_us: int, user: str, ts: str) -> DataFrame:
+    """Timed rows of known users with the start of their time slice."""
+    us = F.unix_micros(F.col(ts))
+    timed = events.where(F.col(user).isNotNull() & F.col(ts).isNotNull())
+    return timed.withColumn("_slice", us - F.pmod(us, F.lit(slice_us)))
+
+
+def _numbered_slices(rows: DataFrame, gap_us: int, user: str, ts: str, *more: Column) -> DataFrame:
+    """First and last time, row count and session number of each (user, slice).
+
+    A slice is no longer than the gap, so no session can end inside one. There
+    is at most one row per user and slice, so the window over a user's slices
+    is bounded by the time span, not by the user's row count.
+    """
+    slices = rows.groupBy(user, "_slice").agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.count(F.lit(1)).alias("_n"), *more
+    )
+    by_user = Window.partitionBy(user).orderBy("_slice")
+    pause = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(by_user))
+    opens = F.when(pause <= gap_us, 0).otherwise(1)
+    return slices.withColumn("_opens", opens).withColumn(
+        "session_number", F.sum("_opens").over(by_user.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    ).drop("_opens")
+
+
 def sessionize(events: DataFrame, gap: str = "30 minutes", user: str = "user_id",
                ts: str = "event_timestamp", keep: list[str] | None = None,
                slice_micros: int = 10 * MICROS_PER_MINUTE) -> DataFrame:
@@ -45,43 +70,13 @@ def sessionize(events: DataFrame, gap: str = "30 minutes", user: str = "user_id"
 
     Per user in time order, ``session_number`` starts at 1 and rises at each
     row more than ``gap`` after the previous one; equal times share a number.
-    Rows are ordered inside (user, time slice) partitions, so one user's rows
-    spread over many tasks; a summary row per slice carries the last time and
-    the number of sessions begun so far into the next slice. The summary holds
-    at most one row per user and slice, so its per-user window is bounded by
-    the time span, not by the user's row count.
+    Rows take the number of their time slice by a join, without being sorted.
     """
     gap_us = _interval_micros(gap)
     keep = list(keep if keep is not None else ["event_id", "processing_timestamp"])
-    micros = F.unix_micros(F.col(ts))
-    rows = events.where(F.col(user).isNotNull() & F.col(ts).isNotNull()).select(
-        *{c: None for c in [user, ts, *keep]}.keys()
-    ).withColumn("_us", micros).withColumn("_slice", F.col("_us") - F.pmod(F.col("_us"), F.lit(slice_micros)))
-
-    in_slice = Window.partitionBy(user, "_slice").orderBy("_us")
-    prev = F.lag("_us").over(in_slice)
-    rows = rows.withColumn("_start", F.when(prev.isNotNull() & (F.col("_us") - prev > gap_us), 1).otherwise(0))
-    rows = rows.withColumn(
-        "_run", F.sum("_start").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-
-    slices = rows.groupBy(user, "_slice").agg(
-        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.sum("_start").alias("_inner")
-    )
-    by_user = Window.partitionBy(user).orderBy("_slice")
-    prev_last = F.lag("_last").over(by_user)
-    slices = slices.withColumn(
-        "_opens", F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap_us), 1).otherwise(0)
-    ).withColumn("_begun", F.col("_opens") + F.col("_inner"))
-    slices = slices.withColumn(
-        "_before",
-        F.coalesce(F.sum("_begun").over(by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select(user, "_slice", "_opens", "_before")
-
-    numbered = rows.join(slices, [user, "_slice"]).withColumn(
-        "session_number", (F.col("_before") + F.col("_opens") + F.col("_run")).cast("int")
-    )
-    return numbered.drop("_us", "_slice", "_start", "_run", "_opens", "_before")
+    rows = _sliced(events, min(slice_micros, gap_us), user, ts).select(*dict.fromkeys([user, ts, *keep]), "_slice")
+    numbers = _numbered_slices(rows, gap_us, user, ts).select(user, "_slice", "session_number")
+    return rows.join(numbers, [user, "_slice"]).drop("_slice")
 
 
 def sessionize_by_gap(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
@@ -92,20 +87,26 @@ def sessionize_by_gap(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
 
 
 def gap_sessions(events: DataFrame, gap: str = "30 minutes", with_platform: bool = False) -> DataFrame:
-    """One row per gap session: start, end, duration in seconds and row count."""
-    keep = ["event_id", "platform"] if with_platform else []
-    numbered = sessionize(events, gap, keep=keep)
-    aggs = [
-        F.min("event_timestamp").alias("session_start"),
-        F.max("event_timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-    ]
+    """One row per gap session: start, end, duration in seconds and row count.
+
+    ``with_platform`` adds the platform of the session's first row by time,
+    then id. Built from the slice summaries alone.
+    """
+    gap_us = _interval_micros(gap)
+    rows = _sliced(events, min(10 * MICROS_PER_MINUTE, gap_us), "user_id", "event_timestamp")
+    earliest = F.min(F.struct(
+        "event_timestamp", F.col("event_id").isNull().alias("no_id"), "event_id",
+        F.col("platform").isNull().alias("no_platform"), "platform",
+    )).alias("_earliest")
+    slices = _numbered_slices(rows, gap_us, "user_id", "event_timestamp", *([earliest] if with_platform else []))
+    aggs = [F.min("_first").alias("session_start"), F.max("_last").alias("session_end"), F.sum("_n").alias("events")]
     if with_platform:
-        aggs.append(first_by_time("platform").alias("platform"))
-    out = numbered.groupBy("user_id", "session_number").agg(*aggs)
-    cols = ["user_id", "session_number", "session_start", "session_end",
-            seconds_between("session_start", "session_end").alias("duration_seconds"), "events"]
-    return out.select(*cols, *(["platform"] if with_platform else []))
+        aggs.append(F.min("_earliest")["platform"].alias("platform"))
+    return slices.groupBy("user_id", "session_number").agg(*aggs).select(
+        "user_id", "session_number", "session_start", "session_end",
+        seconds_between("session_start", "session_end").alias("duration_seconds"), "events",
+        *(["platform"] if with_platform else []),
+    )
 
 
 def session_durations(events: DataFrame, key: str = "session_id") -> DataFrame:

@@ -1,10 +1,11 @@
 """Near-real-time scoring of closed metric buckets.
 
 Spark rejects ``OVER`` windows on streams, so the rolling baseline is kept as
-per-series state: the last ``lookback`` hourly points (null for hours with no
-data). Each arriving bucket is scored against that state, exactly as the
-batch z-score detector scores it, and then joins the state. State per series
-is bounded by ``lookback`` values however long the stream runs.
+per-series state: the last hourly points (null for hours with no data). Each
+arriving bucket is scored against the ``lookback`` points before it, exactly as
+the batch z-score detector scores it, and then joins the state. Twice
+``lookback`` points are kept, so that late and corrected buckets find their
+baseline too; state stays bounded however long the stream runs.
 """
 
 from __future__ import annotations
@@ -52,20 +53,28 @@ def _score_series(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
                   lookback: int = LOOKBACK) -> Iterator[pd.DataFrame]:
     last_us, history = (state.get[0], list(state.get[1])) if state.exists else (None, [])
     rows = pd.concat(list(batches)).sort_values("bucket")
+    kept = 2 * lookback
     out = []
     for bucket, value in zip(rows["bucket"], rows["value"]):
         us = int(pd.Timestamp(bucket).value // 1000)
-        if last_us is not None and us <= last_us:
-            continue
-        if last_us is not None:
-            missing = min((us - last_us) // HOUR_US - 1, lookback)
-            history.extend([None] * int(missing))
         v = None if pd.isna(value) else float(value)
-        scored = score_point(history, v, lookback)
+        if last_us is None or us > last_us:
+            missing = 0 if last_us is None else min((us - last_us) // HOUR_US - 1, kept)
+            history = (history + [None] * int(missing))[-kept:] + [v]
+            last_us, at = us, len(history) - 1
+        else:  # late or corrected
+            at = len(history) - 1 - (last_us - us) // HOUR_US
+            if at < 0 and len(history) - at <= kept:
+                history, at = [None] * -at + history, 0
+            if at >= 0:
+                history[at] = v
+            if at < lookback and len(history) >= kept:
+                out.append((key[0], key[1], bucket, v, None, None, None))
+                continue
+        scored = score_point(history[:at], v, lookback)
         if scored is not None:
             out.append((key[0], key[1], bucket, v, *scored))
-        history = (history + [v])[-lookback:]
-        last_us = us
+        history = history[-kept:]
     state.update((last_us, history))
     yield pd.DataFrame(out, columns=["metric", "segment", "bucket", "value", "baseline_mean", "baseline_sd", "z"])
 
@@ -73,8 +82,11 @@ def _score_series(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 def zscore_stream(closed_buckets: DataFrame) -> DataFrame:
     """Flag closed buckets more than three deviations from their previous 24 hours.
 
-    Input: one row per closed (metric, segment, bucket) with its final value,
-    arriving in bucket order per series. Output: the flagged points (append).
+    Input: one row per closed (metric, segment, bucket) with its final value.
+    Output: the flagged points (append). A bucket that comes late, or again
+    with another value, is scored against the points before it. One so late
+    that these are no longer kept comes out unscored, with a null baseline,
+    for the batch detector to judge; points after it aren't scored again.
     """
     ship_package(closed_buckets.sparkSession)
     return closed_buckets.groupBy("metric", "segment").applyInPandasWithState(

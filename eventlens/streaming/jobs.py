@@ -20,6 +20,7 @@ from eventlens.operators.quality import violations
 from eventlens.functions.time import seconds_between
 
 CATCH_UP = {"availableNow": True}
+CHAINING = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def parsed_stream(messages: DataFrame, keep=("msg_partition", "msg_offset"), schema=None) -> DataFrame:
@@ -136,13 +137,32 @@ def _writer(df: DataFrame, checkpoint: str, mode: str, trigger: dict | None, nam
     return w.trigger(**(trigger or CATCH_UP))
 
 
+def _start(writer, spark, path: str | None = None, chained: bool = False) -> StreamingQuery:
+    """Start a query that judges late rows by the watermark of all earlier micro-batches.
+
+    While stateful operators may be chained, Spark drops late rows by the
+    watermark before that one, a micro-batch too late. The query keeps the
+    setting that it starts with, also across restarts.
+    """
+    before = spark.conf.get(CHAINING)
+    spark.conf.set(CHAINING, str(chained).lower())
+    try:
+        return writer.start(path)
+    finally:
+        spark.conf.set(CHAINING, before)
+
+
 def append_to_table(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                    format: str = "parquet", partition_by: list[str] | None = None) -> StreamingQuery:
-    """Append every row to a table; the file sink's log makes it exactly once."""
+                    format: str = "parquet", partition_by: list[str] | None = None,
+                    chained: bool = False) -> StreamingQuery:
+    """Append every row to a table; the file sink's log makes it exactly once.
+
+    Set ``chained`` for a query with more than one stateful operator.
+    """
     w = _writer(df, checkpoint, "append", trigger).format(format)
     if partition_by:
         w = w.partitionBy(*partition_by)
-    return w.start(path)
+    return _start(w, df.sparkSession, path, chained)
 
 
 def log_updates(agg: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -157,7 +177,7 @@ def log_updates(agg: DataFrame, path: str, checkpoint: str, trigger: dict | None
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
-    return _writer(agg, checkpoint, "update", trigger).foreachBatch(write).start()
+    return _start(_writer(agg, checkpoint, "update", trigger).foreachBatch(write), agg.sparkSession)
 
 
 def publish_stream(events: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
@@ -173,8 +193,8 @@ def publish_stream(events: DataFrame, bootstrap_servers: str, topic: str, checkp
 
 def print_updates(agg: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """The live console view: changed rows each trigger, cells untruncated."""
-    return (_writer(agg, checkpoint, "update", trigger or {"processingTime": "1 minute"})
-            .format("console").option("truncate", "false").start())
+    writer = _writer(agg, checkpoint, "update", trigger or {"processingTime": "1 minute"})
+    return _start(writer.format("console").option("truncate", "false"), agg.sparkSession)
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,9 +8,8 @@ import tempfile
 import time
 
 import pandas as pd
-from pyspark.sql import functions as F
 
-from eventlens.functions.schema import EVENT_COLUMNS, EVENT_SCHEMA
+from eventlens.functions.schema import EVENT_COLUMNS
 from eventlens.operators.lateness import kept_by_watermark
 from eventlens.operators.metrics import minute_event_counts
 from eventlens.sources.streams import read_event_stream
@@ -25,11 +24,10 @@ def t(h, m, s=0):
     return dt.datetime(2024, 1, 1, h, m, s, tzinfo=UTC)
 
 
-# One event type, one file per micro-batch; the fourth batch holds late rows.
+# One event type, one file per micro-batch; the third batch holds late rows.
 BATCHES = [
     [t(10, 0, 10), t(10, 0, 50), t(10, 1, 0)],
     [t(10, 5, 30)],
-    [t(10, 5, 40)],
     [t(10, 0, 20), t(10, 3, 10), None],
 ]
 
@@ -60,7 +58,7 @@ def _counts(spark, source, sink, checkpoint):
     return {r["window_start"].minute: r["event_count"] for r in latest.collect()}
 
 
-EXPECTED = {0: 2, 1: 1, 3: 1, 5: 2}
+EXPECTED = {0: 2, 1: 1, 3: 1, 5: 1}
 
 
 def test_late_rows_dropped_by_window_end(spark):
@@ -97,8 +95,8 @@ def test_ingest_append_is_exactly_once_across_restart(spark):
     stream = read_event_stream(spark, root + "/in", options={"maxFilesPerTrigger": 1})
     jobs.await_all([jobs.append_to_table(stream.select(*EVENT_COLUMNS), root + "/table", root + "/cp")])
     table = spark.read.parquet(root + "/table")
-    assert table.count() == 8
-    assert table.select("processing_timestamp").distinct().count() == 4
+    assert table.count() == 7
+    assert table.select("processing_timestamp").distinct().count() == 3
 
 
 def test_stream_zscore_matches_batch_rule(spark):
@@ -122,9 +120,25 @@ def test_stream_zscore_matches_batch_rule(spark):
     assert abs(flagged[dt.timedelta(hours=24)] - 3.91578) < 1e-6
 
 
-def test_schema_of_parsed_stream(spark):
-    assert [f.name for f in EVENT_SCHEMA.fields] == EVENT_COLUMNS
-    assert F is not None
+def test_late_and_corrected_buckets_are_scored(spark):
+    root = tempfile.mkdtemp(prefix="zlate-")
+    base = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    schema = "metric string, segment string, bucket timestamp, value double, emitted_at timestamp"
+
+    def points(values):
+        return spark.createDataFrame(
+            [("m", "all", base + dt.timedelta(hours=h), v, base) for h, v in values], schema).coalesce(1)
+
+    steady = [(h, 9.0 + 2 * (h % 2)) for h in range(70)]
+    # Hour 60 comes last, hour 65 comes again, and hour 1 when its baseline is gone.
+    points([p for p in steady if p[0] != 60]).write.parquet(root + "/in/p0")
+    time.sleep(1.1)
+    points([(60, 50.0), (65, 90.0), (1, 11.0)]).write.parquet(root + "/in/p1")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true") \
+        .parquet(root + "/in")
+    jobs.await_all([jobs.append_to_table(zscore_stream(stream), root + "/out", root + "/cp")])
+    got = {r["value"]: (r["baseline_mean"] is None, r["z"] is None) for r in spark.read.parquet(root + "/out").collect()}
+    assert got == {50.0: (False, False), 90.0: (False, False), 11.0: (True, True)}
 
 
 def test_stream_alerts_emit_each_id_once(spark):
