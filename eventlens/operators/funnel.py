@@ -3,9 +3,9 @@
 Step 1 is a key's earliest event of the first type; each later step is the
 key's earliest event of its type strictly after the previous step, optionally
 no later than step 1 plus ``within``. Each step is one aggregate per key and
-one join of that step's events to the keys still in the funnel, so no key's
-events are ever gathered in one place; adaptive execution splits the join
-partitions of heavy keys.
+one join of that step's events to the keys still in the funnel. The events of
+one key and step are read by one task, one after the other, and never held in
+memory together.
 """
 
 from __future__ import annotations
