@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -76,3 +77,33 @@ def test_leaks_are_found_and_clean_documents_stay(spark, docs, no_docs, texts):
     assert {row["doc_id"] for row in decontaminate.without_items(docs, benchmark).collect()} == texts.keys() - {5, 7}
     assert decontaminate.find_items(no_docs, benchmark).count() == 0
     assert decontaminate.find_items(docs, benchmark.limit(0)).count() == 0
+
+
+def test_edited_items_are_found_like_by_all_windows(spark, docs, texts):
+    rng, items = random.Random(3), {}
+    for i in range(240):
+        words = texts[i % 40].split()[5 : 5 + rng.randint(15, 34)]
+        for k in range(rng.randint(1, 4)):  # the ends are edited most
+            words[k if i % 2 else -1 - k] = f"edit{i}x{k}"
+        if i % 5 == 0:
+            words[12:12] = ["put", "in"]
+        items[i] = words
+
+    def runs(words):
+        return [" ".join(words[k : k + 5]) for k in range(len(words) - 4)]
+
+    expected = {}
+    for i, words in items.items():
+        item, found = runs(words), runs(texts[i % 40].split())
+        for first in range(max(1, len(found) - len(item) + 1)):
+            window = found[first : first + len(item)]
+            shared = [k for k, run in enumerate(window) if run in item] or [0]
+            passage = {*window[shared[0] : shared[-1] + 1]}
+            similarity = sum(map(len, passage & {*item})) / sum(map(len, passage | {*item}))
+            if similarity >= 0.8:
+                in_place = sum(one == other for one, other in zip(item, window))
+                expected[i] = max(expected.get(i, (0,)), (in_place, similarity, -first))
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
+    rows = decontaminate.find_items(docs.filter("doc_id < 40"), benchmark).collect()
+    assert len(expected) > 40
+    assert {row["item_id"]: (row["similarity"], -row["first_word"]) for row in rows} == {i: best[1:] for i, best in expected.items()}
