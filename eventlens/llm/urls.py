@@ -4,7 +4,8 @@ Rules decide the pages they fit. What they say about a host's pages is also
 evidence about its other pages: each host's blocked share is estimated with a
 beta-binomial model whose prior comes from its registered domain, whose prior
 comes from the suffix, whose prior comes from all pages. A host with few pages
-thus leans on its neighbours, and one with many speaks for itself.
+thus leans on its neighbours, and one with many speaks for itself. Pages that
+no rule fits are evidence of nothing.
 """
 
 from __future__ import annotations
@@ -67,16 +68,18 @@ def _strength(groups: DataFrame, parent: str) -> float:
 def host_reputation(pages: DataFrame) -> DataFrame:
     """Blocked share of each host: posterior ``mean`` and its lower bound ``least``.
 
-    ``pages`` has ``host`` and the boolean ``blocked``. A registered domain is
-    the last two labels of a host, a suffix the last.
+    ``pages`` has ``host`` and the boolean ``blocked``, null where nothing is
+    known; hosts with such pages only take what holds for their domain. A
+    registered domain is the last two labels of a host, a suffix the last.
     """
-    hosts = pages.groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("blocked").cast("long")).alias("blocked"))
+    hosts = pages.groupBy("host").agg(F.count("blocked").alias("n"), F.count_if("blocked").alias("blocked"))
     hosts = staged(
         hosts.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1)),
         "hosts",
     )
-    total = hosts.agg(F.sum("blocked") / F.sum("n")).first()[0] or 0.0
-    prior = F.lit(min(0.99, max(0.01, total)))
+    total = hosts.agg(F.try_divide(F.sum("blocked"), F.sum("n"))).first()[0] or 0.0
+    # What is known of other suffixes alone must not block a page.
+    prior = F.lit(min(BLOCKED_SHARE, max(0.01, total)))
     known, above = None, "all_pages"
     for level in ("suffix", "domain", "host"):
         keys = {"suffix": ["suffix"], "domain": ["suffix", "domain"], "host": ["suffix", "domain", "host"]}[level]
@@ -103,8 +106,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
     named = pages.select("page_id", host.alias("host"), path.alias("path"))
     ruled = named.withColumn("found", rule_for(F.col("host"), F.col("path"), rules))
     ruled = ruled.select("page_id", "host", "path", "found.rule", "found.verdict")
-    blocked = F.coalesce(F.col("verdict") == "block", F.lit(False))
-    reputation = host_reputation(ruled.select("host", blocked.alias("blocked")))
+    reputation = host_reputation(ruled.select("host", (F.col("verdict") == "block").alias("blocked")))
     suspect = reputation.filter(F.col("least") > BLOCKED_SHARE).select("host", F.lit("block").alias("by_host"))
     judged = ruled.join(staged(suspect, "suspect-hosts"), "host", "left")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("verdict", "by_host", F.lit("allow")).alias("verdict"))

@@ -60,6 +60,14 @@ def test_longest_rule_wins_and_hosts_decide_the_rest(spark, web):
     assert verdicts[200] == ("www.example.com/en/", "allow")
 
 
+def test_pages_without_a_rule_say_nothing_about_their_host(spark):
+    ruled = [(i, f"http://spam.example.net/fr/{i}") for i in range(40)] + [(i, f"http://www.example.com/de/{i}") for i in range(40, 140)]
+    others = [(i, f"http://{'spam.example.net' if i % 2 else 'fine.example.org'}/de/{i}") for i in range(140, 540)]
+    judged = urls.judge_urls(spark.createDataFrame(ruled + others, "page_id long, url string")).filter("rule is null").collect()
+    assert {(row["host"], row["verdict"]) for row in judged} == {("spam.example.net", "block"), ("fine.example.org", "allow")}
+    assert urls.judge_urls(spark.createDataFrame(others[::2], "page_id long, url string")).filter("verdict = 'block'").count() == 0
+
+
 def test_fingerprints_follow_edits(docs, no_docs, texts):
     rows = fingerprint.edited_likeness(docs).orderBy("doc_id").collect()
     ordered = [text or "" for _, text in sorted(texts.items())]
