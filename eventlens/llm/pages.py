@@ -38,8 +38,10 @@ NOISE = re.compile(
     r"|complementary|contentinfo|search)(?:$|[\s_-])",
     re.I,
 )
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
-HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+# Class names that say what an element has beside it, not what it is.
+LAYOUT = re.compile(r"(?:has|with|without|no)[_-]", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S)
 # A run of this many tokens on several pages is boilerplate.
 REPEATED_TOKENS = 5
@@ -48,11 +50,17 @@ PAGES_TOGETHER = 2_000
 
 @dataclass
 class _Open:
-    """An open element and what holds inside it."""
+    """An open element and what holds inside it.
+
+    ``beside`` marks elements named like parts around the text. A main element
+    inside one is ``enclosed``: it may be the article all the same.
+    """
 
     name: str
-    dropped: bool
-    main: bool
+    dropped: bool = False
+    beside: bool = False
+    main: bool = False
+    enclosed: bool = False
 
 
 @dataclass
@@ -64,22 +72,44 @@ class PageText:
     has_main: bool = False
 
 
+def attributes(source: str) -> dict[str, str]:
+    """The attributes of a tag by lower-case name; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def is_hidden(tag: dict[str, str]) -> bool:
+    hidden = tag.get("hidden", "false").strip().lower() != "false"
+    return hidden or tag.get("aria-hidden", "").strip().lower() == "true" or bool(UNSEEN.search(tag.get("style", "")))
+
+
 def read_page(source: str) -> PageText:
-    """The text blocks of one page; unclosed and stray tags are tolerated."""
+    """The text blocks of one page; unclosed and stray tags are tolerated.
+
+    A main element inside a part named like a sidebar or a notice is the
+    article if the page has no other and it holds more text than the rest.
+    """
     page, pieces = PageText(), []
-    stack = [_Open("", False, False)]
+    blocks: list[tuple[str, bool]] = []  # of main elements, and whether enclosed
+    has_article = False
+    stack = [_Open("")]
     at, end = 0, len(source)
 
     def close_block():
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            (page.main if stack[-1].main else page.other).append(text)
+            if stack[-1].main:
+                blocks.append((text, stack[-1].enclosed))
+            else:
+                page.other.append(text)
 
     while at < end:
         match = TAG.search(source, at)
         stop = match.start() if match else end
-        if stop > at and not stack[-1].dropped:
+        if stop > at and not (stack[-1].dropped or stack[-1].beside):
             pieces.append(source[at:stop])
         if not match:
             break
@@ -99,17 +129,26 @@ def read_page(source: str) -> PageText:
             closing = re.compile(rf"</{name}\s*>", re.I).search(source, at)
             at = closing.end() if closing else end
         elif name not in VOID and not match[3].endswith("/"):
-            above = stack[-1]
-            named = " ".join(filter(None, (part for found in NAMED.findall(match[3]) for part in found)))
-            main = above.main or name in MAIN or bool(re.search(r"(?:^|\s)main(?:\s|$)", named))
-            dropped = above.dropped or name in DROPPED or name == "header" and not above.main
-            dropped = dropped or bool(named and name not in ("html", "body") and NOISE.search(named)) or bool(HIDDEN.search(match[3]))
-            page.has_main = page.has_main or main and not dropped
+            above, tag = stack[-1], attributes(match[3])
+            named = " ".join(tag[key] for key in ("class", "id", "role") if key in tag)
+            is_main = name in MAIN or bool(re.search(r"(?:^|\s)main(?:\s|$)", named))
+            noise = name not in ("html", "body") and bool(NOISE.search(" ".join(word for word in named.split() if not LAYOUT.match(word))))
+            dropped = above.dropped or name in DROPPED or name == "header" and not above.main or is_hidden(tag)
+            beside = noise or above.beside and not is_main
+            inner = _Open(name, dropped, beside, above.main or is_main, above.enclosed or above.beside and not beside)
+            if inner.main and not (dropped or beside or inner.enclosed):
+                page.has_main = True
+                has_article = has_article or name == "article"
             if name == "p" and above.name == "p":
                 stack.pop()
-            if name not in INLINE or dropped != above.dropped:
-                stack.append(_Open(name, dropped, main))
+            if name not in INLINE or (dropped, beside) != (above.dropped, above.beside):
+                stack.append(inner)
     close_block()
+    rest = [text for text, enclosed in blocks if not enclosed] if page.has_main else page.other
+    inside = sum(len(text) for text, enclosed in blocks if enclosed)
+    use_enclosed = not has_article and inside > sum(map(len, rest))
+    page.main = [text for text, enclosed in blocks if use_enclosed or not enclosed]
+    page.has_main = page.has_main or use_enclosed
     return page
 
 

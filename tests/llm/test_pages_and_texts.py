@@ -46,6 +46,21 @@ def test_main_text_leaves_out_what_surrounds_it(web):
     assert rows[6] == "Another page speaks of hills."
 
 
+@pytest.mark.parametrize(
+    ("source", "text"),
+    [
+        ('<div class="overflow-hidden"><article><p>Text <a href="/hidden-valley">of a valley</a></article></div>', "Text of a valley"),
+        ('<div class="content has-sidebar"><article><p>Text</article></div><div class="sidebar">Links</div>', "Text"),
+        ('<main><h1>A</h1><div class="sidebar-right"><article><p>Text</article></div></main>', "A Text"),
+        ('<article><p>Text</article><div class="related"><article><p>A longer teaser</article></div>', "Text"),
+        ('<article><p>Text<p hidden>No<p aria-hidden="true">No<p style="display: none">No</article>', "Text"),
+    ],
+)
+def test_only_what_an_element_says_of_itself_drops_it(source, text):
+    page = pages.read_page(source)
+    assert page.has_main and " ".join(page.main) == text
+
+
 def test_longest_rule_wins_and_hosts_decide_the_rest(spark, web):
     rows = {row["page_id"]: tuple(row)[1:] for row in urls.judge_urls(web).collect()}
     assert rows[3] == rows[4] == ("", "", None, "allow")
