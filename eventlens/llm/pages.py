@@ -2,9 +2,9 @@
 
 Markup settles most of a page: what stands in the article or main element is
 text, and menus, notices, adverts, forms and the like are not. On pages
-without such an element the pages of the same host decide: their token
-streams are put together in a suffix array, long runs that stand on several
-pages are boilerplate, and blocks they cover are left out.
+without such an element the pages of the same host decide: runs of tokens that
+stand in several different texts of the host are boilerplate, and blocks they
+cover are left out.
 """
 
 from __future__ import annotations
@@ -43,9 +43,8 @@ LAYOUT = re.compile(r"(?:has|with|without|no)[_-]", re.I)
 ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
 UNSEEN = re.compile(r"display\s*:\s*none", re.I)
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S)
-# A run of this many tokens on several pages is boilerplate.
+# A run of this many tokens in several texts of a host is boilerplate.
 REPEATED_TOKENS = 5
-PAGES_TOGETHER = 2_000
 
 
 @dataclass
@@ -152,68 +151,45 @@ def read_page(source: str) -> PageText:
     return page
 
 
-def suffix_array(tokens: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in order of their first ``REPEATED_TOKENS`` tokens or more."""
-    rank = np.unique(tokens, return_inverse=True)[1].astype(np.int64)
-    step = 1
-    while step < REPEATED_TOKENS:
-        after = np.full(len(rank), -1)
-        after[:-step] = rank[step:]
-        rank = np.unique(rank * (len(rank) + 1) + after + 1, return_inverse=True)[1]
-        step *= 2
-    return np.argsort(rank, kind="stable")
-
-
-def repeated_tokens(tokens: np.ndarray, pages: np.ndarray) -> np.ndarray:
-    """Which tokens lie in a run of ``REPEATED_TOKENS`` that stands on several pages."""
-    covered = np.zeros(len(tokens) + 1, np.int64)
-    if len(tokens) < REPEATED_TOKENS:
-        return covered[:-1] > 0
-    order = suffix_array(tokens)
-    order = order[order <= len(tokens) - REPEATED_TOKENS]
-    order = order[pages[order] == pages[order + REPEATED_TOKENS - 1]]
-    same = np.ones(max(0, len(order) - 1), bool)
+def unique_blocks(blocks: list[str], places: list[int]) -> list[str]:
+    """The blocks of a page of which at most half the tokens are boilerplate.
+
+    ``places`` has the first token of each repeated run, and -1 - i for a
+    repeated block i that is shorter than a run.
+    """
+    lengths = np.array([len(block.split()) for block in blocks], np.int64)
+    ends = np.cumsum(lengths)
+    covered = np.zeros(int(lengths.sum()), bool)
+    starts = np.array([place for place in places if place >= 0], np.int64)
     for i in range(REPEATED_TOKENS):
-        same &= tokens[order[1:] + i] == tokens[order[:-1] + i]
-    group = np.concatenate([[0], np.cumsum(~same)])[: len(order)]
-    if len(order):
-        starts = np.flatnonzero(np.concatenate([[True], ~same]))
-        several = np.minimum.reduceat(pages[order], starts) < np.maximum.reduceat(pages[order], starts)
-        found = order[several[group]]
-        np.add.at(covered, found, 1)
-        np.add.at(covered, found + REPEATED_TOKENS, -1)
-    return np.cumsum(covered)[:-1] > 0
+        covered[starts + i] = True
+    total = np.concatenate([[0], np.cumsum(covered)])
+    shares = (total[ends] - total[ends - lengths]) / np.maximum(lengths, 1)
+    short = {-1 - place for place in places if place < 0}
+    return [block for i, block in enumerate(blocks) if shares[i] <= 0.5 and i not in short]
 
 
-def unique_blocks(pages: list[list[str]]) -> list[list[str]]:
-    """The blocks of each page of which at most half the tokens are boilerplate.
+def repeated_places(texts: DataFrame) -> DataFrame:
+    """``host``, ``text_id`` and ``places`` of what other texts of the host have too.
 
-    Blocks shorter than a run go if the very block stands on several pages.
+    Pages with equal ``blocks`` have one ``text_id`` and count as one text.
     """
-    numbers: dict[str, int] = {}
-    on: dict[str, set[int]] = {}
-    tokens, owners, lengths = [], [], []
-    for i, blocks in enumerate(pages):
-        for block in blocks:
-            words = block.split()
-            lengths.append(len(words))
-            tokens += [numbers.setdefault(word, len(numbers)) for word in words]
-            owners += [i] * len(words)
-            if len(words) < REPEATED_TOKENS:
-                on.setdefault(block, set()).add(i)
-    covered = repeated_tokens(np.array(tokens, np.int64), np.array(owners, np.int64))
-    total = np.concatenate([[0], np.cumsum(covered)])
-    ends = np.cumsum(lengths, dtype=np.int64)
-    shares = iter(((total[ends] - total[ends - lengths]) / np.maximum(lengths, 1)).tolist() if lengths else [])
-    return [[block for block in blocks if next(shares) <= 0.5 and len(on.get(block, ())) < 2] for blocks in pages]
+    tokens = F.flatten(F.transform("blocks", lambda block: F.split(block, " ")))
+    worded = texts.select("host", "text_id", "blocks", tokens.alias("tokens"))
+    starts = F.slice("tokens", F.lit(1), F.greatest(F.size("tokens") - (REPEATED_TOKENS - 1), F.lit(0)))
+    runs = F.transform(starts, lambda word, i: F.struct(i.alias("place"), F.xxhash64(word, *(F.get("tokens", i + k) for k in range(1, REPEATED_TOKENS))).alias("run")))
+    whole = F.transform("blocks", lambda block, i: F.struct((-1 - i).alias("place"), F.xxhash64(block).alias("run"), F.size(F.split(block, " ")).alias("size")))
+    short = F.transform(F.filter(whole, lambda one: one["size"] < REPEATED_TOKENS), lambda one: F.struct(one["place"].alias("place"), one["run"].alias("run")))
+    entries = worded.select("host", "text_id", F.inline(F.concat(runs, short)))
+    several = entries.groupBy("host", "run").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high")).filter("low < high")
+    again = entries.join(staged(several.select("host", "run"), "repeated-runs"), ["host", "run"])
+    return again.groupBy("host", "text_id").agg(F.collect_set("place").alias("places"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every row of (``page_id``, ``url``, ``html``).
 
     Blocks are joined by an empty line. Null and empty pages give empty text.
-    Hosts with many pages are dealt into groups of about ``PAGES_TOGETHER``,
-    each large enough to show what its pages repeat.
     """
     prepare_workers(pages.sparkSession)
     kinds = {field.name: field for field in pages.schema}
@@ -229,30 +205,16 @@ def main_text(pages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), texts, blocks], schema.names)
 
     def judge(batches):
-        group, rows = None, []
-
-        def done():
-            texts = ["\n\n".join(blocks) for blocks in unique_blocks([row[2] for row in rows])]
-            columns = [pa.array([row[i] for row in rows], kind) for i, kind in ((0, pa.int64()), (1, pa.string()))]
-            return pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], ["page_id", "url", "text"])
-
         for batch in batches:
-            for page_id, url, blocks, *key in zip(*(column.to_pylist() for column in batch.columns)):
-                if key != group and rows:
-                    yield done()
-                    rows = []
-                group = key
-                rows.append((page_id, url, blocks))
-        if rows:
-            yield done()
+            rows = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+            texts = ["\n\n".join(unique_blocks(blocks, places or [])) for blocks, places in rows]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     parsed = staged(pages.select("page_id", "url", "html").mapInArrow(read, schema), "page-blocks")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1)), F.lit(""))
-    open_pages = parsed.filter("blocks is not null").withColumn("host", host)
-    sizes = staged(open_pages.groupBy("host").agg(F.ceil(F.count("*") / PAGES_TOGETHER).alias("groups")), "host-sizes")
-    dealt = open_pages.join(sizes, "host").withColumn("part", F.pmod(F.xxhash64("page_id"), "groups"))
-    dealt = dealt.select(F.col("page_id").cast("long"), "url", "blocks", "host", "part").repartition("host", "part").sortWithinPartitions("host", "part", "page_id")
-    judged = dealt.mapInArrow(judge, "page_id long, url string, text string")
+    open_pages = parsed.filter("blocks is not null").withColumn("host", host).withColumn("text_id", F.xxhash64("blocks"))
+    placed = open_pages.join(staged(repeated_places(open_pages), "repeated-places"), ["host", "text_id"], "left")
+    judged = placed.select(F.col("page_id").cast("long"), "url", "blocks", "places").mapInArrow(judge, "page_id long, url string, text string")
     every = parsed.filter("blocks is null").select(F.col("page_id").cast("long"), "url", "text").unionByName(judged)
     return every.withColumn("n_chars", F.length("text").cast("long"))
 

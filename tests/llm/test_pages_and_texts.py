@@ -46,6 +46,19 @@ def test_main_text_leaves_out_what_surrounds_it(web):
     assert rows[6] == "Another page speaks of hills."
 
 
+def test_boilerplate_is_found_on_hosts_of_any_size(spark):
+    def page(i):
+        notice = " ".join(f"notice{i % 30}x{k}" for k in range(8))
+        return f"<p>{notice}</p>" * (i < 60) + f"<p>{' '.join(f'word{i}x{k}' for k in range(6))}</p>"
+
+    rows = [(i, f"http://large.example.org/{i}", page(i)) for i in range(6000)]
+    rows += [(i, f"http://small.example.org/{i}", page(70)) for i in (6000, 6001)]
+    texts = {row["page_id"]: row["text"] for row in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [i for i in range(6000) if texts[i] != " ".join(f"word{i}x{k}" for k in range(6))] == []
+    # One text under two urls repeats nothing.
+    assert texts[6000] == texts[6001] == texts[70]
+
+
 @pytest.mark.parametrize(
     ("source", "text"),
     [
