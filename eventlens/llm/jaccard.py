@@ -137,6 +137,11 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not in ``ids``; few ids go to every task."""
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_anti")
+
+
 def possible_pairs(pairs: DataFrame, offers: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) that can be similar by their parities, with the bits in which these differ."""
     left = offers.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("parity_a"))
@@ -232,10 +237,16 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
 
 def one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near copies: of each component the smallest id stays."""
-    groups = link_documents(docs, size, percent)
+    """The documents without near copies: of each component the smallest id stays, with one row."""
+    groups = staged(link_documents(docs, size, percent), "near-copy-groups")
     copies = staged(groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "near-copies")
-    return docs.join(F.broadcast(copies) if copies.count() <= BROADCAST_IDS else copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = without_ids(docs, copies)
+    # Only rows of repeated ids are dealt out by id, not all texts.
+    again = groups.filter(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1")
+    again = staged(again.select("doc_id"), "repeated-ids")
+    if not again.isEmpty():
+        kept = without_ids(kept, again).unionByName(with_ids(kept, again).dropDuplicates(["doc_id"]))
+    return kept.select(*docs.columns)
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,6 +41,11 @@ def test_one_document_of_each_group_stays(docs, no_docs):
     assert jaccard.one_of_each(no_docs).count() == 0
 
 
+def test_a_repeated_row_keeps_its_text_once(docs, texts):
+    kept = suffixes.without_repeated(jaccard.one_of_each(docs.union(docs.filter("doc_id in (5, 6)")))).filter("doc_id in (5, 6, 7)")
+    assert sorted((row["doc_id"], row["text"]) for row in kept.collect()) == [(i, texts[i]) for i in (5, 6, 7)]
+
+
 @pytest.mark.parametrize("together", [2, 256])
 def test_every_repeated_string_goes(docs, texts, monkeypatch, together):
     monkeypatch.setattr(suffixes, "TOGETHER", together)
