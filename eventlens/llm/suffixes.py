@@ -302,12 +302,23 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return staged(by_doc.mapInArrow(merge, "doc_id long, spans array<long>"), "repeated-spans")
 
 
-def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def whole_characters(data: bytes, spans: list[int]) -> list[int]:
+    """The edges of byte ranges moved outwards to where characters of UTF-8 text begin."""
+    moved = []
+    for i, at in enumerate(spans):
+        while 0 < at < len(data) and data[at] & 0xC0 == 0x80:
+            at += 1 if i % 2 else -1
+        moved.append(at)
+    return moved
+
+
+def remove_repeated(docs: DataFrame, length: int = LENGTH, characters: bool = False) -> DataFrame:
     """Add ``kept``, the bytes outside repeated strings, with ``n_removed`` and ``n_spans``.
 
     Every place of a repeated string goes, also within one document. Null
     texts read as empty; texts under ``length`` bytes stay whole. Rows that
-    repeat an id must have the same text.
+    repeat an id must have the same text. With ``characters``, those cut in
+    part go too.
     """
     spans = repeated_spans(docs, length)
     few = spans.count() <= BROADCAST_ROWS
@@ -327,7 +338,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 kept, removed, counts = [], [], []
                 for i, spans in enumerate(part.column(spans_at).to_pylist()):
                     data, spans = texts.row_bytes(i), spans or []
-                    edges = [0, *spans, len(data)]
+                    edges = [0, *(whole_characters(data, spans) if characters else spans), len(data)]
                     kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                     removed.append(len(data) - len(kept[-1]))
                     counts.append(len(spans) // 2)
@@ -340,9 +351,9 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def without_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The documents with repeated strings cut from ``text``; characters cut in part go too."""
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    text = F.when(F.col("n_spans") > 0, F.col("kept").cast("string")).otherwise(F.col("row.text"))
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    return remove_repeated(rows, length).select(F.col("row").withField("text", whole).alias("row")).select("row.*")
+    return remove_repeated(rows, length, characters=True).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

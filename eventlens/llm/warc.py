@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import hashlib
 import io
 import os
 import struct
@@ -136,7 +137,8 @@ def read_records(path: str):
 def read_archives(archives: DataFrame) -> DataFrame:
     """The records of archives listed by ``path``, one row each.
 
-    A revisit reports the length and digest of the payload it stands for.
+    Length and digest are those of the payload read back. A revisit has none
+    and reports what its headers say of the payload it stands for.
     """
     prepare_workers(archives.sparkSession)
 
@@ -148,11 +150,15 @@ def read_archives(archives: DataFrame) -> DataFrame:
             for path in batch.column(0).to_pylist():
                 rows = []
                 for headers, block in read_records(path):
-                    http = block.partition(b"\r\n\r\n")[0].decode()
+                    http, _, payload = block.partition(b"\r\n\r\n")
+                    size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+                    if headers["WARC-Type"] == "revisit":
+                        size = int(http.decode().rpartition("Content-Length: ")[2])
+                        digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
                     rows.append((
                         page(headers["WARC-Record-ID"]),
-                        int(http.rpartition("Content-Length: ")[2]),
-                        headers["WARC-Payload-Digest"].removeprefix("sha1:"),
+                        size,
+                        digest,
                         headers["WARC-Type"],
                         page(headers.get("WARC-Refers-To")),
                     ))

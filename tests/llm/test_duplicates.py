@@ -70,6 +70,14 @@ def test_cut_texts_keep_columns_and_whole_characters(docs, no_docs):
     assert suffixes.without_repeated(no_docs).count() == 0
 
 
+def test_cuts_leave_the_other_characters_as_they_are(spark):
+    # Made-up texts; the replacement characters stand for damage they had before.
+    passage = "é" * 20 + "".join(f"{i}ü" for i in range(80))
+    rows = [(1, f"a\ufffdb ê{passage}à c\ufffd"), (2, f"Ī{passage}á"), (3, "d\ufffd"), (4, None)]
+    cut = suffixes.without_repeated(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, cut.collect())) == [(1, "a\ufffdb  c\ufffd"), (2, ""), (3, "d\ufffd"), (4, None)]
+
+
 def test_leaks_are_found_and_clean_documents_stay(spark, docs, no_docs, texts):
     item = " ".join(texts[5].split()[10:40])
     other = " ".join(texts[7].split()[20:50])

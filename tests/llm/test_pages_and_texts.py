@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import os
+import struct
 
 import pytest
+import zstandard
 
 from eventlens.llm import fingerprint, pages, toxicity, urls, warc
+from eventlens.llm.files import open_path
 from eventlens.session import new_work_dir
 
 PAGE = "<html><head><title>t</title></head><body><nav>Home</nav><article><h1>A &amp; B</h1><p>one<br>two <b>th</b>ree<p>four</article><footer>f</footer>"
@@ -37,6 +41,21 @@ def test_archives_read_back_with_revisits(spark, web):
     assert warc.read_archives(warc.write_archives(web.filter("page_id > 9"), new_work_dir(spark, "test-warc"))).count() == 0
 
 
+def test_a_damaged_payload_does_not_read_back_as_right(spark):
+    # The archived payloads are damaged on purpose; their headers are not.
+    record = warc.record_bytes(7, None, b"as it was", hashlib.sha1(b"as it was").hexdigest(), None, "2024-01-01T00:00:00Z")
+    path = new_work_dir(spark, "test-warc") + "/damaged.warc.zst"
+    system, name = open_path(path)
+    system.create_dir(os.path.dirname(name), recursive=True)
+    with system.open_output_stream(name) as out:
+        dictionary = warc.build_dictionary([record])
+        out.write(struct.pack("<II", warc.DICTIONARY_MAGIC, len(dictionary)) + dictionary)
+        compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
+        out.write(compressor.compress(record.replace(b"as it was", b"as it is!")))
+    row = warc.read_archives(spark.createDataFrame([(path,)], "path string")).first()
+    assert row["payload_digest"] == base64.b32encode(hashlib.sha1(b"as it is!").digest()).decode()
+
+
 def test_main_text_leaves_out_what_surrounds_it(web):
     rows = {row["page_id"]: row["text"] for row in pages.main_text(web).collect()}
     assert rows[1] == rows[2] == "A & B\n\none two three\n\nfour"
