@@ -207,8 +207,10 @@ def prove_documents(manifest: Manifest, docs: DataFrame, fields: tuple[str, ...]
     now = leaf_digests(docs, fields, key, tree)
     same = (now.tree == stored.tree) & now.key.eqNullSafe(stored.known) & (now.nth == stored.nth)
     rows = now.join(stored, same, "left").select(now.tree, "key", "digest", "leaf", "place", F.shiftright("place", height).alias("block"))
-    rows = staged(rows.join(manifest.trees, "tree", "left"), "manifest-rows")
-    found = rows.filter("place is not null")
+    rows = staged(rows, "manifest-rows")
+    # Every block gets its tree's facts by its own key, so a large tree is spread over many tasks.
+    blocks = manifest.trees.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.shiftright(F.col("size") - 1, height))))
+    found = rows.filter("place is not null").join(blocks, ["tree", "block"])
     missing = found.groupBy("tree", "block").applyInArrow(_missing, "tree string, block long, of string, level int, place long")
     nodes = manifest.nodes.select(F.col("tree").alias("of"), "level", "place", "digest")
     fetched = missing.join(nodes, ["of", "level", "place"])
