@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.agg import ratio
-from eventlens.operators.sessions import _interval_micros
+from eventlens.operators.sessions import interval_micros
 
 FUNNEL_STEPS = ("product_view", "add_to_cart", "checkout_start", "purchase")
 
@@ -34,7 +34,7 @@ def funnel_progress(events: DataFrame, key: str = "user_id", steps=FUNNEL_STEPS,
     reached = first.groupBy(key).agg(*aggs).withColumn("_t1", F.col("_t"))
     carry = [key, "_t1"] + ([by] if by else [])
     progress = [reached]
-    limit_us = _interval_micros(within) if within else None
+    limit_us = interval_micros(within) if within else None
     for step in steps[1:]:
         cand = base.where(F.col("event_type") == step).select(key, "event_timestamp")
         joined = cand.join(reached.select(*carry, F.col("_t").alias("_prev")), key)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import MICROS_PER_DAY
 from eventlens.operators.enrich import maybe_broadcast
-from eventlens.operators.sessions import _interval_micros
+from eventlens.operators.sessions import interval_micros
 
 
 def batch_watermarks(rows: DataFrame, batch: str, event_time: str = "event_timestamp",
@@ -35,7 +35,7 @@ def batch_watermarks(rows: DataFrame, batch: str, event_time: str = "event_times
     across = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("_before_chunk", F.max("_cm").over(across)).select("_chunk", "_before_chunk")
     seen = F.greatest(F.col("_before_in_chunk"), F.col("_before_chunk"))
-    delay_us = _interval_micros(delay)
+    delay_us = interval_micros(delay)
     return per_batch.join(chunks, "_chunk").select(
         batch, F.timestamp_micros(F.unix_micros(seen) - F.lit(delay_us)).alias("watermark")
     )
@@ -58,7 +58,7 @@ def kept_by_watermark(rows: DataFrame, batch: str, size: str, event_time: str =
 
 def final_watermark(event_time: str = "event_timestamp", delay: str = "2 minutes") -> Column:
     """Aggregate: the watermark after the last batch (greatest event time minus the delay)."""
-    return F.timestamp_micros(F.unix_micros(F.max(event_time)) - F.lit(_interval_micros(delay)))
+    return F.timestamp_micros(F.unix_micros(F.max(event_time)) - F.lit(interval_micros(delay)))
 
 
 def watermark_drop_profile(events: DataFrame, size: str = "1 minute", delay: str = "2 minutes",

@@ -16,7 +16,7 @@ from eventlens.functions.time import MICROS_PER_MINUTE, seconds_between, utc_day
 from eventlens.operators.metrics import CART, PURCHASE, VIEW, is_type, type_counts
 
 
-def _interval_micros(gap: str) -> int:
+def interval_micros(gap: str) -> int:
     """A duration such as '30 minutes' or '2 hours' in microseconds."""
     amount, unit = gap.split()
     scale = {
@@ -72,7 +72,7 @@ def sessionize(events: DataFrame, gap: str = "30 minutes", user: str = "user_id"
     row more than ``gap`` after the previous one; equal times share a number.
     Rows take the number of their time slice by a join, without being sorted.
     """
-    gap_us = _interval_micros(gap)
+    gap_us = interval_micros(gap)
     keep = list(keep if keep is not None else ["event_id", "processing_timestamp"])
     rows = _sliced(events, min(slice_micros, gap_us), user, ts).select(*dict.fromkeys([user, ts, *keep]), "_slice")
     numbers = _numbered_slices(rows, gap_us, user, ts).select(user, "_slice", "session_number")
@@ -92,7 +92,7 @@ def gap_sessions(events: DataFrame, gap: str = "30 minutes", with_platform: bool
     ``with_platform`` adds the platform of the session's first row by time,
     then id. Built from the slice summaries alone.
     """
-    gap_us = _interval_micros(gap)
+    gap_us = interval_micros(gap)
     rows = _sliced(events, min(10 * MICROS_PER_MINUTE, gap_us), "user_id", "event_timestamp")
     earliest = F.min(F.struct(
         "event_timestamp", F.col("event_id").isNull().alias("no_id"), "event_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import utc_day
 from eventlens.operators.metrics import daily_summary, hourly_summary
-from eventlens.sources.sinks import overwrite_partitions
+from eventlens.sources.sinks import overwrite_partitions, replace_partitions
 
 
 def _on_dates(events: DataFrame, dates: list[_dt.date]) -> DataFrame:
@@ -28,17 +28,20 @@ def _stored(summary: DataFrame, path: str) -> DataFrame:
 
 
 def _materialize(summary: DataFrame, path: str, dates: list[_dt.date] | None) -> DataFrame:
-    overwrite_partitions(summary, path, "event_date")
-    stored = _stored(summary, path)
-    return stored if dates is None else stored.where(F.col("event_date").isin(sorted(set(dates))))
+    if dates is None:
+        overwrite_partitions(summary, path, "event_date")
+        return _stored(summary, path)
+    replace_partitions(summary, path, "event_date", dates)
+    return _stored(summary, path).where(F.col("event_date").isin(sorted(set(dates))))
 
 
 def materialize_daily_summary(events: DataFrame, path: str, dates: list[_dt.date] | None = None) -> DataFrame:
     """Recompute the daily summary of ``dates`` (default: every date) from all rows.
 
     Only the partitions of those dates are replaced, so reruns are idempotent
-    and pick up late rows without touching other dates. Returns the table's
-    rows for the given dates, none for a date without events.
+    and pick up late rows without touching other dates. A given date whose
+    events are all gone loses its rows. Returns the table's rows for the given
+    dates, none for a date without events.
     """
     scoped = events if dates is None else _on_dates(events, dates)
     return _materialize(daily_summary(scoped, day="event_date"), path, dates)

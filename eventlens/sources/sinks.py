@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -20,7 +20,7 @@ def append_new_rows(rows: DataFrame, path: str, key: str, format: str = "parquet
     """
     spark = rows.sparkSession
     fresh = rows.dropDuplicates([key])
-    if _exists(spark, path):
+    if exists(spark, path):
         existing = spark.read.format(format).load(path).select(key)
         fresh = fresh.join(existing, key, "left_anti")
     fresh.write.mode("append").format(format).save(path)
@@ -38,6 +38,20 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_col: str, format:
     )
 
 
+def replace_partitions(rows: DataFrame, path: str, partition_col: str, values: list, format: str = "parquet") -> None:
+    """Make the partitions of ``values`` hold exactly ``rows``; others stay untouched.
+
+    A dynamic overwrite leaves a partition alone that has no new row, so those
+    that lost all their rows are overwritten one by one with none.
+    """
+    filled = {value for (value,) in rows.select(partition_col).distinct().collect()}
+    overwrite_partitions(rows, path, partition_col, format)
+    for value in sorted(set(values) - filled):
+        folder = f"{path}/{partition_col}={value}"
+        if exists(rows.sparkSession, folder):
+            rows.drop(partition_col).limit(0).write.mode("overwrite").format(format).save(folder)
+
+
 # Producer settings of the event publisher: every replica acknowledges, five
 # retries, 100 ms linger, 16,384-byte batches.
 PRODUCER_OPTIONS = {

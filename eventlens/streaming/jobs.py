@@ -8,6 +8,8 @@ parameters: ``{"availableNow": True}`` catches up and stops, and
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -180,6 +182,12 @@ def log_updates(agg: DataFrame, path: str, checkpoint: str, trigger: dict | None
     return _start(_writer(agg, checkpoint, "update", trigger).foreachBatch(write), agg.sparkSession)
 
 
+def start_batches(stream: DataFrame, update: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None,
+                  mode: str = "append") -> StreamingQuery:
+    """Hand every micro-batch and its number to ``update``, which must bear being repeated after a failure."""
+    return _start(_writer(stream, checkpoint, mode, trigger).foreachBatch(update), stream.sparkSession)
+
+
 def publish_stream(events: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
     """Publish a stream of events as keyless JSON messages with the publisher's settings."""
