@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import series as sr
+from eventlens.operators import stl
 from eventlens.session import new_work_dir
 from eventlens.sources.sinks import append_new_rows
 from eventlens.sources.tables import read_table
@@ -222,3 +223,13 @@ SELECT 'zscore' AS detector, event_type, bucket, value FROM ranged WHERE {_Z_FLA
 UNION ALL
 SELECT 'iqr' AS detector, event_type, bucket, value FROM ranged WHERE {_IQR_FLAG}
 """
+
+
+def product_demand_anomalies(spark: SparkSession, tables_dir: str, series_path: str | None = None) -> DataFrame:
+    """Days on which a product drew unusually many or few events for its trend and weekly season.
+
+    The daily counts of every product are stored first, a row per product.
+    """
+    path = series_path or new_work_dir(spark, "daily-series")
+    stl.daily_series(_events(spark, tables_dir)).write.parquet(path)
+    return stl.demand_anomalies(spark.read.schema(stl.DAILY_SERIES).parquet(path))
