@@ -1,12 +1,15 @@
 """Approximate metrics that stay cheap on very large tables.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use Greenwald-Khanna
-summaries; both are fixed-size aggregation buffers merged across tasks, so
-partial aggregation absorbs heavy users and products before any shuffle.
+Distinct counts use HyperLogLog sketches, quantiles use Greenwald-Khanna
+summaries, and frequent items use counters that drop rare ones. All are
+aggregation buffers of bounded size merged across tasks, so partial aggregation
+absorbs heavy users and products before any shuffle.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +25,6 @@ QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.5, 0.9, 0.99]
 
 
-def _quantile_columns(col: str, cast: str | None = None):
-    q = F.percentile_approx(col, QUANTILES, QUANTILE_ACCURACY)
-    names = ["p50", "p90", "p99"]
-    return [(q[i].cast(cast) if cast else q[i]).alias(n) for i, n in enumerate(names)]
-
-
 def approx_hourly_active_users(events: DataFrame) -> DataFrame:
     """Approximate distinct users per UTC hour."""
     return (
@@ -89,3 +86,27 @@ def heavy_viewed_products(events: DataFrame, min_share: float = 0.01) -> DataFra
         .where(F.col("views_estimate") >= F.col("_n") * F.lit(min_share))
         .select("day", "product_id", "views_estimate")
     )
+
+
+def heavy_hitters(rows: DataFrame, keys: list[str], item: str, share: float = 0.01, tolerance: float = 0.001) -> DataFrame:
+    """Per group, every ``item`` that holds at least ``share`` of the group's rows.
+
+    Returns the keys, the item, ``estimate`` (off by less than ``tolerance`` of
+    the group's rows, so exact in groups of under 1 / ``tolerance`` rows) and
+    ``total`` (exact). Items down to ``share - tolerance`` may be listed too. A
+    group keeps a few thousand counters, however many items it has.
+    """
+    tracked = math.ceil(3.5 / tolerance)  # the counters' error is 3.5 / their number at most
+    listed = math.ceil(1 / (share - tolerance)) + 1
+    found = F.expr(f"approx_top_k({item}, {listed}, {tracked})")
+    groups = rows.where(F.col(item).isNotNull()).groupBy(*keys).agg(found.alias("_top"), F.count(F.lit(1)).alias("total"))
+    items = groups.select(*keys, "total", F.inline("_top"))
+    return items.where(F.col("count") >= F.col("total") * (share - tolerance / 2)).select(
+        *keys, F.col("item").alias(item), F.col("count").alias("estimate"), "total")
+
+
+def hourly_heavy_hitters(events: DataFrame, share: float = 0.01) -> DataFrame:
+    """Per UTC hour, the products that hold at least ``share`` of its views."""
+    views = events.where(is_type(VIEW) & F.col("event_timestamp").isNotNull()).select(utc_hour("event_timestamp").alias("hour"), "product_id")
+    return heavy_hitters(views, ["hour"], "product_id", share).select(
+        "hour", "product_id", F.col("estimate").alias("views_estimate"), F.col("total").alias("hour_views"))

@@ -12,7 +12,7 @@ from eventlens.operators.metrics import daily_summary, hourly_summary
 from eventlens.sources.sinks import overwrite_partitions, replace_partitions
 
 
-def _on_dates(events: DataFrame, dates: list[_dt.date]) -> DataFrame:
+def on_dates(events: DataFrame, dates: list[_dt.date]) -> DataFrame:
     """Rows whose event time falls on one of ``dates``, as a range filter the scan can use."""
     cond = F.lit(False)
     for d in sorted(set(dates)):
@@ -43,13 +43,13 @@ def materialize_daily_summary(events: DataFrame, path: str, dates: list[_dt.date
     events are all gone loses its rows. Returns the table's rows for the given
     dates, none for a date without events.
     """
-    scoped = events if dates is None else _on_dates(events, dates)
+    scoped = events if dates is None else on_dates(events, dates)
     return _materialize(daily_summary(scoped, day="event_date"), path, dates)
 
 
 def materialize_hourly_summary(events: DataFrame, path: str, dates: list[_dt.date] | None = None) -> DataFrame:
     """Like :func:`materialize_daily_summary`, with a row per hour of each date."""
-    scoped = events if dates is None else _on_dates(events, dates)
+    scoped = events if dates is None else on_dates(events, dates)
     hourly = hourly_summary(scoped)
     return _materialize(hourly.select(utc_day("hour").alias("event_date"), *hourly.columns), path, dates)
 
