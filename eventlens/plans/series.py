@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import series as sr
-from eventlens.operators import stl
+from eventlens.operators import sparse, stl
 from eventlens.session import new_work_dir
 from eventlens.sources.sinks import append_new_rows
 from eventlens.sources.tables import read_table
@@ -233,3 +233,24 @@ def product_demand_anomalies(spark: SparkSession, tables_dir: str, series_path:
     path = series_path or new_work_dir(spark, "daily-series")
     stl.daily_series(_events(spark, tables_dir)).write.parquet(path)
     return stl.demand_anomalies(spark.read.schema(stl.DAILY_SERIES).parquet(path))
+
+
+def product_hourly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a product drew unusually many or few events of one type."""
+    return sparse.product_hourly_anomalies(_events(spark, tables_dir))
+
+
+# The same over dense series: a row per product, type and hour.
+PRODUCT_HOURLY_ANOMALIES_SQL = f"""
+WITH counts AS (
+  SELECT product_id, event_type, date_trunc('hour', event_timestamp) AS hour, count(*) AS n FROM product_events
+  WHERE product_id IS NOT NULL AND event_timestamp IS NOT NULL AND event_type IN (SELECT unnest({_TYPES_SQL})) GROUP BY ALL
+),
+hours AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM counts),
+series AS (SELECT k.*, h.hour, coalesce(c.n, 0) AS n FROM (SELECT DISTINCT product_id, event_type FROM counts) k CROSS JOIN hours h
+           LEFT JOIN counts c ON c.product_id = k.product_id AND c.event_type = k.event_type AND c.hour = h.hour),
+stats AS (SELECT *, count(*) OVER w AS size, avg(n) OVER w AS mean, greatest(stddev_samp(n) OVER w, 1.0) AS sd FROM series
+          WINDOW w AS (PARTITION BY product_id, event_type ORDER BY hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING))
+SELECT product_id, event_type, hour, n AS event_count, mean AS baseline_mean, round((n - mean) / sd, 6) AS z
+FROM stats WHERE size >= 12 AND abs(round((n - mean) / sd, 6)) > 3
+"""
