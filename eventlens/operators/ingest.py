@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.functions.schema import EVENT_COLUMNS, TYPE_PAYLOAD, WIRE_FIELDS, WIRE_SCHEMA
+from eventlens.functions.schema import EVENT_COLUMNS, EVENT_SCHEMA, TYPE_PAYLOAD, WIRE_FIELDS, WIRE_SCHEMA
 from eventlens.functions.time import parse_iso_timestamp
 
 RAW_TEXT = "raw_text"
@@ -31,18 +31,24 @@ def readable_text(value: str = "value") -> Column:
 
 
 # Only standard JSON: no single-quoted text, no NaN or Infinity.
+END_MARK = "_end_of_text"
 STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_json_object(text, schema: T.StructType) -> Column:
     """The text's one JSON object as a struct; null for anything else.
 
-    The parser stops after the first complete value. Inside an array it has
-    to read on, so text behind the object makes the whole broken.
+    The parser stops after the first complete value. So the text is put into an
+    array with a mark of its own behind it, which is read only if the text was
+    one value to its end.
     """
     t = F.col(text) if isinstance(text, str) else text
-    found = F.from_json(F.concat(F.lit("["), t, F.lit("]")), T.ArrayType(schema), STRICT_JSON)
-    return F.when(F.size(found) == 1, found[0])
+    mark = F.xxhash64(t)
+    marked = T.StructType([*schema.fields, T.StructField(END_MARK, T.LongType())])
+    body = F.concat(F.lit("["), t, F.lit(f',{{"{END_MARK}":'), mark.cast("string"), F.lit("}]"))
+    found = F.from_json(body, T.ArrayType(marked), STRICT_JSON)
+    one = (F.size(found) == 2) & (F.get(found, F.lit(1))[END_MARK] == mark) & found[0].isNotNull()
+    return F.when(one, F.struct(*[found[0][field.name].alias(field.name) for field in schema.fields]))
 
 
 def is_json_object(text) -> Column:
@@ -133,3 +139,21 @@ def conform_events(df: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(name))
     return df.select(*cols)
+
+
+def map_events(rows: DataFrame, columns: dict[str, str], types: dict[str, str], now: _dt.datetime | None = None) -> DataFrame:
+    """Bring another system's interactions into the 17-column event layout.
+
+    ``columns`` gives SQL expressions over ``rows`` for event columns; those
+    not named are null. ``types`` translates values of ``event_type``; others
+    are copied. Payload fields stay only on the types that carry them. One row
+    comes out for each that goes in, all with the same processing time.
+    """
+    unknown = set(columns) - set(EVENT_COLUMNS)
+    if unknown:
+        raise ValueError(f"not columns of the event layout: {sorted(unknown)}")
+    kinds = {field.name: field.dataType for field in EVENT_SCHEMA.fields}
+    mapped = rows.select(*[F.expr(columns.get(name, "NULL")).cast(kinds[name]).alias(name) for name in EVENT_COLUMNS[:-1]])
+    names = F.create_map(*[F.lit(text) for pair in types.items() for text in pair]) if types else F.create_map().cast("map<string,string>")
+    event_type = F.coalesce(F.try_element_at(names, "event_type"), "event_type")
+    return conform_events(with_processing_time(mapped.withColumn("event_type", event_type), now))

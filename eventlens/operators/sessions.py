@@ -187,8 +187,8 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
     )
 
 
-def session_features(events: DataFrame) -> DataFrame:
-    """One numeric feature row per client session, for anomaly models."""
+def session_features(events: DataFrame, with_start: bool = False) -> DataFrame:
+    """One numeric feature row per client session, for anomaly models; ``with_start`` adds its first time."""
     return (
         events.where(F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull())
         .groupBy("session_id")
@@ -200,5 +200,6 @@ def session_features(events: DataFrame) -> DataFrame:
             seconds_between(F.min("event_timestamp"), F.max("event_timestamp")).alias("duration_seconds"),
             F.avg(F.when(is_type(VIEW), F.col("view_duration_seconds"))).alias("mean_view_seconds"),
             money_sum(F.when(is_type(PURCHASE), F.col("total_amount"))).alias("revenue"),
+            *([F.min("event_timestamp").alias("session_start")] if with_start else []),
         )
     )

@@ -11,7 +11,7 @@ from eventlens.operators import ingest, quality, summaries
 from eventlens.plans.metrics import DAILY_SUMMARY_SQL, HOURLY_SUMMARY_SQL
 from eventlens.plans.quality import default_as_of
 from eventlens.session import new_work_dir
-from eventlens.sources.sinks import publish_messages, write_json_lines
+from eventlens.sources.sinks import compact_events, publish_messages, write_json_lines
 from eventlens.sources.tables import read_table
 
 
@@ -102,3 +102,35 @@ def query_events_sql(spark: SparkSession, tables_dir: str, sql: str = DEFAULT_EV
 
 
 QUERY_EVENTS_SQL_SQL = DEFAULT_EVENTS_SQL
+
+
+def compact_event_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Rewrite the event table into few files per event date, without changing its rows."""
+    return compact_events(_events(spark, tables_dir), path or new_work_dir(spark, "compacted-events"))
+
+
+COMPACT_EVENT_TABLE_SQL = "SELECT *, CAST(event_timestamp AS DATE) AS event_date FROM product_events"
+
+
+# Where the event columns come from in a general interaction log of ids, UTC times, a value and JSON properties.
+INTERACTION_COLUMNS = {
+    "event_id": "CAST(event_id AS STRING)",
+    "user_id": "CAST(user_id AS STRING)",
+    "product_id": "concat('prod_', CAST(from_json(props, 'k BIGINT').k AS STRING))",
+    "event_type": "event_type",
+    "timestamp": """date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")""",
+    "total_amount": "value",
+    "currency": "'USD'",
+    "event_timestamp": "convert_timezone('UTC', current_timezone(), ts)",
+}
+INTERACTION_TYPES = {"view": "product_view", "click": "product_click", "purchase": "purchase"}
+
+
+def import_interactions(spark: SparkSession, tables_dir: str, path: str | None = None, columns: dict[str, str] | None = None,
+                        types: dict[str, str] | None = None) -> DataFrame:
+    """Write another system's interactions (table ``events``) to a table in the event layout."""
+    rows = read_table(spark, tables_dir, "events")
+    path = path or new_work_dir(spark, "imported-events")
+    mapped = ingest.map_events(rows, columns or INTERACTION_COLUMNS, types or INTERACTION_TYPES)
+    mapped.write.parquet(path)
+    return spark.read.schema(mapped.schema).parquet(path)

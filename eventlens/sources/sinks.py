@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlens.functions.time import utc_day
+from eventlens.sources.versions import VersionedTable
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -52,6 +55,20 @@ def replace_partitions(rows: DataFrame, path: str, partition_col: str, values: l
             rows.drop(partition_col).limit(0).write.mode("overwrite").format(format).save(folder)
 
 
+def compact_events(events: DataFrame, path: str) -> DataFrame:
+    """Rewrite an event table, of however many small files, partitioned by UTC event date.
+
+    Every row stays as it is and as often as it is stored. Large dates are
+    split over tasks and small ones share them, so a date gets few files, each
+    of a useful size. ``path`` holds versions of the compacted table: readers
+    keep the last one until the new one is complete. ``events`` may be that
+    version.
+    """
+    dated = events.withColumn("event_date", utc_day("event_timestamp"))
+    table = VersionedTable(events.sparkSession, path)
+    return table.write(dated.hint("rebalance", "event_date"), partition_by=["event_date"]).select(*dated.columns)
+
+
 # Producer settings of the event publisher: every replica acknowledges, five
 # retries, 100 ms linger, 16,384-byte batches.
 PRODUCER_OPTIONS = {

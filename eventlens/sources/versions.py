@@ -16,10 +16,13 @@ _NAME = re.compile(r"version-(\d+)-[0-9a-f]+$")
 
 
 class VersionedTable:
-    """A table at ``path`` whose rows are those of its newest complete version."""
+    """A table at ``path`` whose rows are those of its newest complete version.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+    Of the versions that this object writes, the newest ``keep`` stay (None: all).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int | None = 2):
+        self.spark, self.path, self.keep = spark, path.rstrip("/"), keep
         self._written: list[tuple[int, str]] = []
 
     def _files(self, path: str):
@@ -55,8 +58,7 @@ class VersionedTable:
 
         ``version`` defaults to the next number; a streaming job passes its
         micro-batch's, so that a repeated micro-batch starts from the same
-        version as before. Versions that this object wrote are deleted once
-        two newer ones exist; those of earlier runs stay.
+        version as before. Versions that other runs wrote are never deleted.
         """
         if version is None:
             stored = self.versions()
@@ -65,7 +67,7 @@ class VersionedTable:
         writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
         writer.parquet(folder)
         self._written.append((version, folder))
-        while len(self._written) > 2:
+        while self.keep and len(self._written) > self.keep:
             fs, old = self._files(self._written.pop(0)[1])
             fs.delete(old, True)
         return self.spark.read.schema(rows.schema).parquet(folder)

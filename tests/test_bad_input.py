@@ -16,7 +16,7 @@ from eventlens.streaming.detect import score_point
 
 @pytest.mark.parametrize("body", [  # message bodies made up for the test
     '{"event_id": "a"} trailing', '{"event_id": "a"}{"event_id": "b"}', "{'event_id': 'a'}", '{"event_id": "a"',
-    '[{"event_id": "a"}]', '"text"', "null", "", '{"event_id": "a"},{"event_id": "b"}',
+    '{"event_id": "a"}]xyz', '{"event_id": "a"},{"_end_of_text": 1}]', '[{"event_id": "a"}]', '"text"', "null", "", '{"event_id": "a"},{"event_id": "b"}',
 ])
 def test_only_one_whole_json_object_is_an_event(spark, body):
     df = spark.createDataFrame([(body,), ('{"event_id": "a", "extra": {"k": [1]}}',)], "body string")
@@ -65,3 +65,15 @@ def test_profile_counts_nulls_and_distinct_values(spark):
     rows = [("a", 0.0), ("a", -0.0), ("", None), (None, float("nan"))]
     found = metrics.table_profile(spark.createDataFrame(rows, "name string, x double")).orderBy("position").collect()
     assert [tuple(row) for row in found] == [(1, "name", "string", 4, 1, 2), (2, "x", "double", 4, 1, 2)]
+
+
+def test_a_date_whose_events_are_gone_loses_its_summary(spark, sf0001):
+    events = read_table(spark, sf0001, "product_events")
+    path, day = new_work_dir(spark, "summary"), dt.date(2026, 3, 20)
+    before = summaries.materialize_hourly_summary(events, path).count()
+    gone = events.where(F.to_date("event_timestamp") == F.lit(day)).select(F.date_trunc("hour", "event_timestamp")).distinct().count()
+    left = events.where(F.to_date("event_timestamp") != F.lit(day))
+    assert gone > 0
+    for _ in range(2):
+        assert summaries.materialize_hourly_summary(left, path, [day]).count() == 0
+        assert spark.read.parquet(path).count() == before - gone
