@@ -6,14 +6,15 @@ only documents that meet there are compared. A document whose prefix holds
 frequent shingles would meet many others: it takes a longer prefix, and a
 partner then has to share as many more of its shingles.
 
-Documents with equal sets form one class and are compared once. Large groups
-of near copies are first linked to a leader, so that later only documents that
+Documents with equal sets form one class and are compared once. Groups of near
+copies are first linked to leaders, in turns, so that later only documents that
 are still apart need comparing.
 """
 
 from __future__ import annotations
 
 import hashlib
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ from eventlens.llm.components import connected_components
 from eventlens.llm.staging import map_texts, prepare_workers, staged
 from eventlens.sources.tables import read_table
 
-# Shingles in more than this share of the documents count as frequent.
-FREQUENT = 0.0005
+# Shingles are counted together by this many bits of their hash.
+BUCKET_BITS = 22
+BLOCKS = 64
 LONGEST_MATCH = 4
 # What comparing two whole documents costs, in looked-up prefix entries.
 COMPARING = 20
@@ -50,50 +52,56 @@ def set_classes(docs: DataFrame, size: int) -> DataFrame:
     return map_texts(docs.select("doc_id", "text"), "text", fields, start, keep_text=False)
 
 
-def frequent_shingles(docs: DataFrame, size: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles, sorted, that stand in at least ``least`` documents, and in how many.
+def bucket_counts(docs: DataFrame, size: int) -> np.ndarray:
+    """In how many documents the shingles of each bucket stand, over all documents.
 
-    Tasks report what occurs several times within a few thousand documents, so
-    counts may fall short a little; they only order shingles. As ``least`` is
-    a share of the documents, the number of frequent shingles is bounded by the
-    mean length of a document over that share.
+    The table has 4 million numbers whatever the size of the corpus. Shingles
+    share buckets, but of a document's many shingles some share theirs with
+    few others, and the rarest are what counts. The numbers only put shingles in
+    an order that is the same for all documents; no link depends on them.
     """
     prepare_workers(docs.sparkSession)
+    buckets = 1 << BUCKET_BITS
 
-    def count(batches):
-        held, waiting = [], 0
-
-        def report():
-            found, n = np.unique(np.concatenate(held), return_counts=True)
-            often = n > 3
-            return pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
-
+    def tally(batches):
+        table, held, waiting = np.zeros(buckets, np.uint32), [], 0
         for batch in batches:
             for texts in text_slices(batch.column(0)):
                 held += shingle_sets(texts, size)
                 waiting += sum(map(len, held[-len(texts) :]))
-                if waiting > 3_000_000:
-                    yield report()
+                if waiting > 2_000_000:
+                    table += _in_buckets(np.concatenate(held))
                     held, waiting = [], 0
-        if held:
-            yield report()
+        if waiting:
+            table += _in_buckets(np.concatenate(held))
+        if table.any():
+            parts = [part.tobytes() for part in np.split(np.minimum(table, 65_535).astype(np.uint16), BLOCKS)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(BLOCKS), pa.int32()), pa.array(parts, pa.binary())], ["block", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(buckets // BLOCKS, np.uint32)
+        for part in table["counts"]:
+            total += np.frombuffer(part.as_buffer(), np.uint16)
+        return pa.table({"block": table["block"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "block int, counts binary"
+    rows = docs.select("text").mapInArrow(tally, schema).groupBy("block").applyInArrow(add, schema).toPandas()
+    table = np.zeros((BLOCKS, buckets // BLOCKS), np.uint32)
+    for block, counts in zip(rows["block"], rows["counts"]):
+        table[block] = np.frombuffer(counts, np.uint32)
+    return table.ravel()
 
-    counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = counts.filter(F.col("n") >= least).toPandas()
-    shingles, n = rows["shingle"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
-    order = np.argsort(shingles)
-    return shingles[order], n[order]
 
+def _in_buckets(found: np.ndarray) -> np.ndarray:
+    return np.bincount((found >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=1 << BUCKET_BITS).astype(np.uint32)
 
-def prefix_of(found: np.ndarray, percent: int, frequent: np.ndarray, counts: np.ndarray) -> tuple[int, np.ndarray]:
+
+def prefix_of(found: np.ndarray, percent: int, counts: np.ndarray, usual: int) -> tuple[int, np.ndarray]:
     """(shingles a partner must share, prefix in which it must share them)."""
-    often = np.zeros(len(found), np.int64)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)
-        often = np.where(frequent[at] == found, counts[at], 0)
+    often = counts[(found >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)].astype(np.int64)
     order = np.lexsort((found, often))
     base = len(found) - -(-percent * len(found) // 100)
-    met = np.cumsum(often[order][: base + LONGEST_MATCH] + 1)
+    met = np.cumsum(np.maximum(often[order][: base + LONGEST_MATCH] - usual, 0) + 1)
     choices = range(1, min(LONGEST_MATCH, len(found) - base) + 1)
     # Documents met, fewer the more shingles must agree, cost a comparison each.
     match = min(choices, key=lambda k: met[base + k - 1] * (1 + COMPARING / k**2))
@@ -109,13 +117,14 @@ def parity(found: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def prefixes(docs: DataFrame, size: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def prefixes(docs: DataFrame, size: int, percent: int, counts: np.ndarray) -> DataFrame:
     """``doc_id``, ``n``, ``match``, ``prefix`` and ``parity`` of every row with shingles."""
+    usual = int(np.median(counts))  # what other shingles add to a bucket
 
     def start():
         def compute(texts):
             sets = shingle_sets(texts, size)
-            found = [prefix_of(one, percent, *frequent) if len(one) else (0, one) for one in sets]
+            found = [prefix_of(one, percent, counts, usual) if len(one) else (0, one) for one in sets]
             offsets = np.cumsum([0] + [len(prefix) for _, prefix in found]).astype(np.int32)
             values = np.concatenate([prefix for _, prefix in found]).view(np.int64)
             return [
@@ -178,11 +187,17 @@ def _enough_shared(met: DataFrame, percent: int) -> DataFrame:
     return met.filter(fit).groupBy("doc_id", "doc_id_b").agg(*counts).filter("shared >= needed")
 
 
-def still_apart(pairs: DataFrame, near: DataFrame) -> DataFrame:
-    """The pairs whose ends aren't in one component yet."""
-    left, right = near.toDF("a", "of_a"), near.toDF("b", "of_b")
-    both = pairs.join(left, "a", "left").join(right, "b", "left")
-    return both.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+def _leaders(apart: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of documents and one leader each, from another component.
+
+    Every shingle names one of its documents, by a hash that changes with each
+    ``turn``. A document takes the leader that most of its shingles name.
+    """
+    chosen = [F.xxhash64("doc_id", F.lit(turn)).alias("order"), *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "match", "component"))]
+    first = apart.groupBy("shingle").agg(F.min(F.struct(*chosen)).alias("first")).select("shingle", "first.*").drop("order")
+    led = _enough_shared(apart.join(first, "shingle").filter("component != component_b"), percent)
+    led = led.groupBy("doc_id").agg(F.max(F.struct("shared", "doc_id_b")).alias("most")).select("doc_id", F.col("most.doc_id_b").alias("leader"))
+    return led.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -195,40 +210,33 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     """
     profiles = staged(set_classes(docs, size), "shingle-profiles")
     classes = staged(profiles.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "shingle-classes")
-    least = max(8, int(profiles.count() * FREQUENT))
-    every = prefixes(docs, size, percent, frequent_shingles(docs, size, least))
+    every = prefixes(docs, size, percent, bucket_counts(docs, size))
     offers = staged(every.join(classes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingle-prefixes")
-    entries = offers.select("doc_id", "n", "match", F.explode("prefix").alias("shingle"))
-
-    # Link to a leader first: near copies agree on the leaders of most shingles.
-    chosen = [F.xxhash64("doc_id").alias("order"), *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "match"))]
-    leaders = entries.groupBy("shingle").agg(F.min(F.struct(*chosen)).alias("first"), F.count("*").alias("members")).filter("members > 1")
-    leaders = staged(leaders.select("shingle", "first.*").drop("order"), "shingle-leaders")
-    shared = staged(entries.join(leaders, "shingle"), "shared-shingles")
-    led = _enough_shared(shared.filter("doc_id != doc_id_b"), percent)
-    led = led.groupBy("doc_id").agg(F.max(F.struct("shared", "doc_id_b")).alias("most")).select("doc_id", F.col("most.doc_id_b").alias("leader"))
-    compared = staged(led.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct(), "compared-pairs")
-    likely = staged(possible_pairs(compared, offers, percent), "likely-leaders")
-    links = staged(similar_pairs(likely, docs, size, percent), "leader-links")
-    near = connected_components(links)
-
-    # Then compare what shares enough prefix shingles and is still apart.
-    apart = shared.select("shingle", "doc_id", "n", "match").join(near.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    apart = apart.withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    apart = staged(apart.join(staged(mixed.select("shingle"), "mixed-shingles"), "shingle"), "documents-apart")
+    apart = offers.select("doc_id", "n", "match", F.explode("prefix").alias("shingle"), F.col("doc_id").alias("component"))
+
+    # Link documents to leaders while that joins any: near copies agree on the leaders of most shingles.
+    links, near = None, classes.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("component")).limit(0)
+    for turn in count():
+        # Only shingles that stand in several components can still link something.
+        mixed = apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+        apart = staged(apart.join(mixed.select("shingle"), "shingle"), "documents-apart")
+        likely = staged(possible_pairs(_leaders(apart, percent, turn), offers, percent), "likely-pairs")
+        found = staged(similar_pairs(likely, docs, size, percent), "leader-links")
+        if found.isEmpty():
+            break
+        links = found if links is None else links.union(found)
+        near = connected_components(links)
+        apart = apart.drop("component").join(near.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        apart = apart.withColumn("component", F.coalesce("component", "doc_id"))
+
+    # Then compare all that share enough shingles and are still apart.
     other = apart.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "match", "component")))
     met = apart.join(other, "shingle").filter("doc_id < doc_id_b and component != component_b")
     met = _enough_shared(met, percent).select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))
-    rest = staged(possible_pairs(met.join(compared, ["a", "b"], "left_anti"), offers, percent), "pairs-apart")
-    if not rest.isEmpty():
-        # The likeliest partner of each document joins most of them, so few pairs are left to compare.
-        likely = staged(rest.groupBy("a").agg(F.min_by("b", "bits").alias("b")), "likely-pairs")
-        links = staged(links.union(similar_pairs(likely, docs, size, percent)), "likely-links")
-        near = connected_components(links)
-        rest = staged(still_apart(rest.join(likely, ["a", "b"], "left_anti"), near), "last-pairs")
+    rest = staged(possible_pairs(met, offers, percent), "pairs-apart")
     if not rest.isEmpty():
-        near = connected_components(links.union(similar_pairs(rest, docs, size, percent)))
+        found = similar_pairs(rest, docs, size, percent)
+        near = connected_components(found if links is None else links.union(found))
 
     named = classes.join(near.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     named = staged(named.select("digest", F.coalesce("component", "doc_id").alias("component_id")), "named-classes")
