@@ -18,7 +18,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,7 @@ LONGEST_MATCH = 4
 # What comparing two whole documents costs, in looked-up prefix entries.
 COMPARING = 20
 BROADCAST_IDS = 1_000_000
+PARTNER = ("doc_id", "n", "match", "place", "component")
 PARITY_BITS = 2048
 
 
@@ -101,10 +102,11 @@ def prefix_of(found: np.ndarray, percent: int, counts: np.ndarray, usual: int) -
     often = counts[(found >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)].astype(np.int64)
     order = np.lexsort((found, often))
     base = len(found) - -(-percent * len(found) // 100)
-    met = np.cumsum(np.maximum(often[order][: base + LONGEST_MATCH] - usual, 0) + 1)
+    alike = len(found) - -(-2 * percent * len(found) // (100 + percent))  # what may differ from a set of the same size
+    met = np.cumsum(np.maximum(often[order][: alike + LONGEST_MATCH] - usual, 0) + 1)
     choices = range(1, min(LONGEST_MATCH, len(found) - base) + 1)
     # Documents met, fewer the more shingles must agree, cost a comparison each.
-    match = min(choices, key=lambda k: met[base + k - 1] * (1 + COMPARING / k**2))
+    match = min(choices, key=lambda k: met[alike + k - 1] * (1 + COMPARING / k**2))
     return match, found[order[: base + match]]
 
 
@@ -180,11 +182,23 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) ->
     return pairs.join(left, "a").join(right, "b").filter(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def _enough_shared(met: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``doc_id``, ``doc_id_b``) of fitting sizes that meet at as many shingles as either asks for."""
-    fit = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
+def _can_link(percent: int) -> Column:
+    """Whether two documents that meet at a shingle can link, by their sizes and the shingle's place in both.
+
+    Of two linked sets, neither has more than its size less the least overlap
+    outside the other. So the first k shared shingles come no later in its
+    order than that number and k.
+    """
+    overlap = F.ceil(percent * (F.col("n") + F.col("n_b")) / (100 + percent))
+    last = F.least("match", "match_b") - 1 - overlap
+    sizes = 100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b")
+    return sizes & (F.col("place") <= F.col("n") + last) & (F.col("place_b") <= F.col("n_b") + last)
+
+
+def _enough_shared(met: DataFrame) -> DataFrame:
+    """Pairs (``doc_id``, ``doc_id_b``) that meet at as many shingles as either asks for."""
     counts = [F.count("*").alias("shared"), F.min(F.least("match", "match_b")).alias("needed")]
-    return met.filter(fit).groupBy("doc_id", "doc_id_b").agg(*counts).filter("shared >= needed")
+    return met.groupBy("doc_id", "doc_id_b").agg(*counts).filter("shared >= needed")
 
 
 def _leaders(apart: DataFrame, percent: int, turn: int) -> DataFrame:
@@ -193,9 +207,9 @@ def _leaders(apart: DataFrame, percent: int, turn: int) -> DataFrame:
     Every shingle names one of its documents, by a hash that changes with each
     ``turn``. A document takes the leader that most of its shingles name.
     """
-    chosen = [F.xxhash64("doc_id", F.lit(turn)).alias("order"), *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "match", "component"))]
+    chosen = [F.xxhash64("doc_id", F.lit(turn)).alias("order"), *(F.col(c).alias(f"{c}_b") for c in PARTNER)]
     first = apart.groupBy("shingle").agg(F.min(F.struct(*chosen)).alias("first")).select("shingle", "first.*").drop("order")
-    led = _enough_shared(apart.join(first, "shingle").filter("component != component_b"), percent)
+    led = _enough_shared(apart.join(first, "shingle").filter("component != component_b").filter(_can_link(percent)))
     led = led.groupBy("doc_id").agg(F.max(F.struct("shared", "doc_id_b")).alias("most")).select("doc_id", F.col("most.doc_id_b").alias("leader"))
     return led.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
@@ -212,27 +226,31 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     classes = staged(profiles.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id")), "shingle-classes")
     every = prefixes(docs, size, percent, bucket_counts(docs, size))
     offers = staged(every.join(classes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "shingle-prefixes")
-    apart = offers.select("doc_id", "n", "match", F.explode("prefix").alias("shingle"), F.col("doc_id").alias("component"))
+    apart = offers.select("doc_id", "n", "match", F.posexplode("prefix").alias("place", "shingle"), F.col("doc_id").alias("component"))
 
-    # Link documents to leaders while that joins any: near copies agree on the leaders of most shingles.
-    links, near = None, classes.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("component")).limit(0)
+    # Link documents to leaders as long as that goes fast: near copies agree on the leaders of most shingles.
+    links, near, before = None, classes.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("component")).limit(0), 0
     for turn in count():
         # Only shingles that stand in several components can still link something.
         mixed = apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
         apart = staged(apart.join(mixed.select("shingle"), "shingle"), "documents-apart")
+        if before is None:
+            break
         likely = staged(possible_pairs(_leaders(apart, percent, turn), offers, percent), "likely-pairs")
         found = staged(similar_pairs(likely, docs, size, percent), "leader-links")
-        if found.isEmpty():
+        new = found.count()
+        if not new:
             break
+        before = new if 2 * new > before else None
         links = found if links is None else links.union(found)
         near = connected_components(links)
         apart = apart.drop("component").join(near.withColumnRenamed("id", "doc_id"), "doc_id", "left")
         apart = apart.withColumn("component", F.coalesce("component", "doc_id"))
 
     # Then compare all that share enough shingles and are still apart.
-    other = apart.select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "match", "component")))
-    met = apart.join(other, "shingle").filter("doc_id < doc_id_b and component != component_b")
-    met = _enough_shared(met, percent).select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))
+    other = apart.select("shingle", *(F.col(c).alias(f"{c}_b") for c in PARTNER))
+    met = apart.join(other, "shingle").filter("doc_id < doc_id_b and component != component_b").filter(_can_link(percent))
+    met = _enough_shared(met).select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))
     rest = staged(possible_pairs(met, offers, percent), "pairs-apart")
     if not rest.isEmpty():
         found = similar_pairs(rest, docs, size, percent)
