@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventlens.llm import bpe, huffman, idfiles, pieces
@@ -76,3 +77,28 @@ def test_codes_are_limited_and_reversible(used):
     coder = huffman.Coder(lengths)
     data, offsets = coder.encode(ids)
     assert (coder.decode(data, offsets, len(ids)) == ids).all()
+
+
+def test_pieces_with_one_hash_keep_their_own_ids(folder):
+    import tiktoken
+
+    # Made-up words: the polynomial hash of this one and its mirror image in letters agree.
+    word = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    other = word.translate(str.maketrans("ab", "ba"))
+    vocabulary = bpe.Vocabulary.load(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=pieces.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoder = pieces.PieceEncoder(vocabulary.encode_all)
+    for text in (word, other, f"{word} is {other}\n{other} {word}", "is it", other):
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, offsets = encoder.ids(pieces.Texts(0, np.array([0, len(data)]), data))
+        assert ids.tolist() == library.encode_ordinary(text) and offsets.tolist() == [0, len(ids)]
+
+
+def test_a_full_store_starts_anew(folder, texts, monkeypatch):
+    vocabulary = bpe.Vocabulary.load(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
+    column = pa.array([texts[i] for i in texts])
+    whole = [ids.tolist() for _, ids, _ in pieces.encode_column(column, pieces.PieceEncoder(vocabulary.encode_all))]
+    monkeypatch.setattr(pieces, "STORED_BYTES", 1000)
+    encoder = pieces.PieceEncoder(vocabulary.encode_all)
+    for _ in range(3):
+        assert [ids.tolist() for _, ids, _ in pieces.encode_column(column, encoder)] == whole
