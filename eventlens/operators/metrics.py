@@ -191,16 +191,6 @@ def product_conversion_rates(events: DataFrame) -> DataFrame:
     )
 
 
-# Lateness bands in seconds: (name, exclusive lower bound, inclusive upper bound).
-LATENESS_BANDS = [
-    ("ahead", None, 0),
-    ("on_time", 0, 120),
-    ("minutes", 120, 3600),
-    ("hours", 3600, 86400),
-    ("days", 86400, None),
-]
-
-
 def lateness_band(seconds: Column) -> Column:
     """Band name for a lateness in seconds: ahead below 0, on_time 0 to 120, ..."""
     return (
@@ -235,10 +225,6 @@ def preview_events(events: DataFrame, n: int = 20) -> DataFrame:
     ).limit(n)
 
 
-def schema_report(events: DataFrame) -> str:
-    """The table schema as the tree ``printSchema`` shows."""
-    return events.schema.treeString()
-
 
 def table_profile(table: DataFrame) -> DataFrame:
     """One row per column: place, name, type, rows, null rows and distinct values.

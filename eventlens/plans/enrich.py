@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import enrich as e
+from eventlens.operators import prices
 from eventlens.sources.tables import read_table
 
 
@@ -119,3 +120,22 @@ WITH u AS (
 SELECT u.product_id, u.events, u.first_seen, u.last_seen, n.near_match
 FROM u LEFT JOIN n ON lower(regexp_replace(u.product_id, '^\\s+|\\s+$', '', 'g')) = n.norm
 """
+
+
+def purchases_against_list_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product, purchase totals over the list prices that held at the time of purchase."""
+    return prices.purchases_against_list_price(_t(spark, tables_dir, "product_events"), _t(spark, tables_dir, "price_changes"))
+
+
+PURCHASES_AGAINST_LIST_PRICE_SQL = """
+WITH steps AS (SELECT product_id, valid_from, arg_max({'price': list_price, 'currency': currency}, change_id) AS p
+               FROM price_changes GROUP BY ALL),
+bought AS (SELECT e.*, s.p.price AS list_price,
+                  coalesce(e.quantity IS NOT NULL AND e.total_amount IS NOT NULL AND s.p.price IS NOT NULL AND e.currency = s.p.currency, false) AS fits
+           FROM (SELECT * FROM product_events WHERE event_type = 'purchase' AND product_id IS NOT NULL AND event_timestamp IS NOT NULL) e
+           ASOF LEFT JOIN steps s ON e.product_id = s.product_id AND e.event_timestamp >= s.valid_from)
+SELECT product_id, count(*) AS purchases, count(*) FILTER (fits) AS compared,
+       coalesce(sum(total_amount) FILTER (fits), 0) AS revenue, coalesce(sum(quantity * list_price) FILTER (fits), 0) AS list_value,
+       sum(total_amount) FILTER (fits) / nullif(sum(quantity * list_price) FILTER (fits), 0) AS price_ratio
+FROM bought GROUP BY product_id
+"""

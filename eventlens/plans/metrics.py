@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.operators import metrics as m
@@ -220,11 +218,10 @@ GROUP BY 1, 2
 def preview_events(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows of the event table by event time, id and ingest time.
 
-    The table's schema is logged, as ``printSchema`` shows it; the result
-    keeps that schema.
+    The table's schema is printed; the result keeps it.
     """
     events = _events(spark, tables_dir)
-    logging.getLogger(__name__).info("product_events schema:\n%s", m.schema_report(events))
+    events.printSchema()
     return m.preview_events(events, n)
 
 

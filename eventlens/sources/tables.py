@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = ["product_events", "event_messages", "products", "ip_ranges", "metric_points"]
+TABLE_NAMES = ["product_events", "event_messages", "products", "price_changes", "ip_ranges", "metric_points"]
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["product_events", "event_messages", "products", "ip_ranges", "metric_points"]
+TABLES = ["product_events", "event_messages", "products", "price_changes", "ip_ranges", "metric_points"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

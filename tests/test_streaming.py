@@ -199,3 +199,33 @@ def test_a_failing_query_fails_the_job(spark):
     with pytest.raises(RuntimeError):
         jobs.await_all([good, bad])
     assert not good.isActive and not bad.isActive
+
+
+def test_the_ingest_job_writes_every_message_and_live_counts(spark):
+    from eventlens.operators.ingest import encode_events
+    from eventlens.sources.streams import MESSAGE_SCHEMA, read_message_stream
+
+    root = tempfile.mkdtemp(prefix="pipeline-")
+    rows = [event("a", "u", "s", "p", "product_view", t(10, 0, 5), view_duration_seconds=7),
+            event("b", "u", "s", "p", "purchase", t(10, 0, 50), quantity=1, total_amount=2.5, currency="USD"),
+            event("c", "u", "s", "p", "product_view", t(10, 0, 59)), event("d", "u", "s", "p", "product_view", t(10, 1))]
+    bodies = [row["value"] for row in encode_events(frame(spark, rows)).collect()] + [b"{broken", None]  # damage made up for the test
+    messages = [(0, i, t(11, 0), None if body is None else bytearray(body)) for i, body in enumerate(bodies)]
+    spark.createDataFrame(messages, MESSAGE_SCHEMA).coalesce(1).write.parquet(root + "/in")
+    jobs.run_ingest_pipeline(read_message_stream(spark, root + "/in"), root + "/table", root + "/cp", root + "/counts")
+    table = {row["event_id"]: row for row in spark.read.parquet(root + "/table").where("event_id is not null").collect()}
+    assert spark.read.parquet(root + "/table").count() == 6 and set(table) == {"a", "b", "c", "d"}
+    assert (table["a"]["view_duration_seconds"], table["b"]["total_amount"], table["b"]["currency"]) == (7, 2.5, "USD")
+    counts = jobs.latest_per_key(spark.read.parquet(root + "/counts"), ["window_start", "event_type"]).collect()
+    assert {(row["window_start"].minute, row["event_type"], row["event_count"]) for row in counts} == {
+        (0, "product_view", 2), (0, "purchase", 1), (1, "product_view", 1)}
+
+
+def test_sessions_are_emitted_once_they_close(spark):
+    root = tempfile.mkdtemp(prefix="gaps-")
+    _stage(spark, root + "/in", [[t(10, 0), t(10, 30)], [t(10, 59)], [t(11, 40)], [t(14, 0)]], 0)
+    stream = read_event_stream(spark, root + "/in", options={"maxFilesPerTrigger": 1})
+    jobs.await_all([jobs.append_to_table(jobs.gap_session_stream(stream), root + "/out", root + "/cp")])
+    found = {(row["session_start"].hour, row["session_start"].minute, row["duration_seconds"], row["events"])
+             for row in spark.read.parquet(root + "/out").collect()}
+    assert found == {(10, 0, 3540.0, 3), (11, 40, 0.0, 1)}  # the last one is still open
