@@ -204,11 +204,15 @@ def _enough_shared(met: DataFrame) -> DataFrame:
 def _leaders(apart: DataFrame, percent: int, turn: int) -> DataFrame:
     """Pairs (``a``, ``b``) of documents and one leader each, from another component.
 
-    Every shingle names one of its documents, by a hash that changes with each
-    ``turn``. A document takes the leader that most of its shingles name.
+    Every shingle names one of its documents. At first that is the one with the
+    most shingles in common with others, as the original of many edited copies
+    has; on later turns a hash decides. A document takes the leader that most of
+    its shingles name.
     """
-    chosen = [F.xxhash64("doc_id", F.lit(turn)).alias("order"), *(F.col(c).alias(f"{c}_b") for c in PARTNER)]
-    first = apart.groupBy("shingle").agg(F.min(F.struct(*chosen)).alias("first")).select("shingle", "first.*").drop("order")
+    order = F.xxhash64("doc_id", F.lit(turn))
+    rows = apart if turn else apart.join(apart.groupBy("doc_id").agg(F.count("*").alias("common")), "doc_id")
+    chosen = [(order if turn else F.struct(-F.col("common"), order)).alias("order"), *(F.col(c).alias(f"{c}_b") for c in PARTNER)]
+    first = rows.groupBy("shingle").agg(F.min(F.struct(*chosen)).alias("first")).select("shingle", "first.*").drop("order")
     led = _enough_shared(apart.join(first, "shingle").filter("component != component_b").filter(_can_link(percent)))
     led = led.groupBy("doc_id").agg(F.max(F.struct("shared", "doc_id_b")).alias("most")).select("doc_id", F.col("most.doc_id_b").alias("leader"))
     return led.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
