@@ -67,16 +67,17 @@ def with_next_text(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     spark = docs.sparkSession
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.withColumn("_order", F.coalesce(F.col(key), F.lit(-(1 << 52))).cast("double"))
-    cuts = docs.approxQuantile("_order", [i / parts for i in range(1, parts)], 0.2 / parts)
+    # Stretches are cut at rounded keys; within them and where they meet, the keys themselves decide.
+    docs = docs.withColumn("_order", F.coalesce(F.col(key), F.lit(-(1 << 63)))).withColumn("_rounded", F.col("_order").cast("double"))
+    cuts = docs.approxQuantile("_rounded", [i / parts for i in range(1, parts)], 0.2 / parts)
     splits = [float("-inf"), *(sorted(set(cuts)) or [0.0]), float("inf")]
-    docs = Bucketizer(splits=splits, inputCol="_order", outputCol="stretch").transform(docs)
+    docs = Bucketizer(splits=splits, inputCol="_rounded", outputCol="stretch").transform(docs)
     firsts = docs.groupBy("stretch").agg(F.min("_order").alias("_order")).orderBy("stretch").collect()
     places = [(row["_order"], firsts[i - 1]["stretch"]) for i, row in enumerate(firsts)]
-    before = F.broadcast(spark.createDataFrame(places, "_order double, stretch double"))
+    before = F.broadcast(spark.createDataFrame(places, "_order long, stretch double"))
     borrowed = docs.drop("stretch").join(before, "_order").select(*docs.columns, F.lit(True).alias("borrowed"))
     every = docs.withColumn("borrowed", F.lit(False)).unionByName(borrowed)
-    return every.repartition(parts // 4, "stretch").sortWithinPartitions("stretch", "borrowed", "_order", text).drop("_order")
+    return every.repartition(parts // 4, "stretch").sortWithinPartitions("stretch", "borrowed", "_order", text).drop("_order", "_rounded")
 
 
 def edited_likeness(docs: DataFrame) -> DataFrame:

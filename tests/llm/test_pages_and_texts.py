@@ -128,6 +128,16 @@ def test_fingerprints_follow_edits(docs, no_docs, texts):
     assert fingerprint.edited_likeness(no_docs).count() == 0
 
 
+def test_large_ids_keep_their_order(spark):
+    rows = [((1 << 60) + i, f"{'abcdefgh'[i] * 40}") for i in range(8)] + [(None, "first of all"), (-5, "then this")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {row["doc_id"]: row["edited_sha256"] for row in fingerprint.edited_likeness(docs).collect()}
+    ordered = [rows[8], rows[9], *rows[:8]]
+    for (doc_id, text), (_, after) in zip(ordered, ordered[1:] + ordered[:1]):
+        cut = len(text) // 4
+        assert found[doc_id] == hashlib.sha256((text[: len(text) - cut] + after[:cut]).encode()).hexdigest()
+
+
 def test_toxicity_generalizes_to_held_out_documents(spark, docs, texts):
     # "grumbleword" stands for an insult, in inflected forms.
     rows = [(i, f"{texts[i % 40]} {'grumbleword' + 'abcde'[i % 5] * (i % 7 + 1) if i % 3 == 0 else ''}", i % 3 == 0) for i in range(600)]
