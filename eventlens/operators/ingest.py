@@ -72,6 +72,15 @@ def parse_events(df: DataFrame, text: str = RAW_TEXT, schema: T.StructType = WIR
     return df.withColumn(out, read_json_object(text, schema))
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, with columns that later filters read instead of computing them again.
+
+    Spark moves a filter below the columns it reads and puts their expressions
+    into it, so rules on many parsed fields would parse a message for each use.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 def flatten_events(df: DataFrame, struct: str = "event") -> DataFrame:
     """Expand the parsed struct into top-level columns and drop it."""
     others = [c for c in df.columns if c != struct]

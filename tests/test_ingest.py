@@ -110,3 +110,14 @@ def test_conform_clears_foreign_payload(spark):
     assert rows[0]["price"] is None and rows[0]["quantity"] is None
     assert rows[1]["quantity"] is None and rows[1]["price"] is None
     assert rows[2]["quantity"] == 2 and rows[2]["total_amount"] == 40.0 and rows[2]["currency"] == "USD"
+
+
+def test_filters_on_parsed_fields_do_not_parse_again(spark):
+    from eventlens.operators.ingest import computed_once
+    from eventlens.operators.quality import violations
+
+    messages = spark.createDataFrame([(0, 0, bytearray(b"{}")), (0, 1, None)], "msg_partition int, msg_offset long, value binary")
+    judged = computed_once(parse_messages(messages)).withColumn("violations", violations()).where(F.size("violations") > 0)
+    plan = judged._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
+    assert judged.count() == 2
