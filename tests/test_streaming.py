@@ -229,3 +229,12 @@ def test_sessions_are_emitted_once_they_close(spark):
     found = {(row["session_start"].hour, row["session_start"].minute, row["duration_seconds"], row["events"])
              for row in spark.read.parquet(root + "/out").collect()}
     assert found == {(10, 0, 3540.0, 3), (11, 40, 0.0, 1)}  # the last one is still open
+
+
+def test_dedupe_keeps_the_copy_ingested_first_of_one_micro_batch(spark):
+    root = tempfile.mkdtemp(prefix="copies-")
+    rows = [event("d1", "u", "s", f"p{minute}", "product_view", t(10, 0), processing_timestamp=t(11, minute)) for minute in (9, 5, 2, 7)]
+    frame(spark, rows).repartition(4).write.parquet(root + "/in")
+    stream = read_event_stream(spark, root + "/in")
+    jobs.await_all([jobs.append_to_table(jobs.dedupe_stream(stream), root + "/out", root + "/cp")])
+    assert [row["product_id"] for row in spark.read.parquet(root + "/out").collect()] == ["p2"]
