@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DOTTED_QUAD = r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$"
+_OCTET = r"([01]?\d{1,2}|2[0-4]\d|25[0-5])"
+_DOTTED_QUAD = rf"^{_OCTET}(\.{_OCTET}){{3}}\z"
 
 
 def ipv4_to_long(text) -> Column:
@@ -12,11 +13,6 @@ def ipv4_to_long(text) -> Column:
     White space around the address is ignored. Each of the four parts must be
     a decimal number from 0 to 255; IPv6, lists and junk give null.
     """
-    t = F.regexp_replace(F.col(text) if isinstance(text, str) else text, r"^\s+|\s+$", "")
-    parts = F.split(t, r"\.")
-    octets = [parts.getItem(i).try_cast("long") for i in range(4)]
-    in_range = octets[0] <= 255
-    for o in octets[1:]:
-        in_range = in_range & (o <= 255)
-    value = octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3]
-    return F.when(t.rlike(_DOTTED_QUAD) & in_range, value)
+    t = F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(" \t\n\x0b\f\r"))
+    value = F.aggregate(F.split(t, r"\."), F.lit(0).cast("long"), lambda total, part: total * 256 + part.try_cast("long"))
+    return F.when(t.rlike(_DOTTED_QUAD), value)

@@ -7,7 +7,7 @@ execution splits the partitions of heavy products or address blocks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.agg import money_sum
@@ -22,8 +22,8 @@ PRODUCT_BROADCAST_ROWS = 300_000
 BLOCK_BROADCAST_ROWS = 1_000_000
 # Spread of the keys given to unparseable addresses on the shuffle path.
 NULL_KEY_SPREAD = 4096
-# Addresses per block of the range join: one /16 network.
-BLOCK_SIZE = 65536
+# Addresses per block of the range join: from one /24 network to one /16 network.
+BLOCK_SIZES = [256, 1024, 4096, 16384, 65536]
 
 PRODUCT_ATTRIBUTES = ["title", "category", "brand", "list_price", "currency", "is_active"]
 
@@ -57,38 +57,53 @@ def enrich_with_products(events: DataFrame, products: DataFrame) -> DataFrame:
     return joined.drop("_pid")
 
 
-def range_blocks(ranges: DataFrame) -> DataFrame:
-    """Valid address ranges cut into the /16 blocks they touch.
+def numbered_ranges(ranges: DataFrame) -> DataFrame:
+    """Valid address ranges with the numeric values of their ends."""
+    ends = F.struct(ipv4_to_long("first_ip").alias("_lo"), ipv4_to_long("last_ip").alias("_hi"))
+    # As one row to unpack, addresses are parsed once, not again in every filter on them.
+    return ranges.select(
+        F.col("range_id").alias("ip_range_id"), F.col("country").alias("ip_country"), F.inline(F.array(ends)),
+    ).where(F.col("_lo").isNotNull() & F.col("_hi").isNotNull() & (F.col("_lo") <= F.col("_hi")))
+
+
+def _block_of(address: str, size: int) -> Column:
+    return (F.col(address) / size).cast("long")
+
+
+def block_size(numbered: DataFrame) -> int:
+    """The smallest block size at which ranges touch few blocks: at most four each and 65,536 more.
 
-    Disjoint ranges touch at most (ranges + 65,536 blocks) block entries in
-    total, which bounds this table whatever the event volume.
+    The more ranges share the address space, the smaller the blocks, so that an
+    address is compared with few ranges however many there are. Disjoint ranges
+    never touch more than that in the largest blocks.
     """
-    r = ranges.select(
-        F.col("range_id").alias("ip_range_id"),
-        F.col("country").alias("ip_country"),
-        ipv4_to_long("first_ip").alias("_lo"),
-        ipv4_to_long("last_ip").alias("_hi"),
-    ).where(F.col("_lo").isNotNull() & F.col("_hi").isNotNull() & (F.col("_lo") <= F.col("_hi")))
-    first_block = (F.col("_lo") / BLOCK_SIZE).cast("long")
-    last_block = (F.col("_hi") / BLOCK_SIZE).cast("long")
-    return r.withColumn("_block", F.explode(F.sequence(first_block, last_block)))
+    entries = [F.sum(_block_of("_hi", size) - _block_of("_lo", size) + 1) for size in BLOCK_SIZES[:-1]]
+    n, *touched = numbered.agg(F.count(F.lit(1)), *entries).first()
+    return next((size for size, found in zip(BLOCK_SIZES, touched) if (found or 0) <= 4 * n + 65536), BLOCK_SIZES[-1])
+
+
+def range_blocks(numbered: DataFrame, size: int) -> DataFrame:
+    """Address ranges cut into the blocks of ``size`` addresses that they touch."""
+    return numbered.withColumn("_block", F.explode(F.sequence(_block_of("_lo", size), _block_of("_hi", size))))
 
 
 def country_from_ip(events: DataFrame, ranges: DataFrame) -> DataFrame:
     """Every event with the range id and country its IPv4 address falls in.
 
-    A range join made an equi-join: both sides are keyed by /16 block, and the
-    between-test runs as the join condition. Ranges are disjoint, so each
-    event matches at most one range and the row count is kept.
+    A range join made an equi-join: both sides are keyed by block of addresses,
+    and the between-test runs as the join condition. Ranges are disjoint, so
+    each event matches at most one range and the row count is kept.
     """
-    blocks = maybe_broadcast(range_blocks(ranges), BLOCK_BROADCAST_ROWS)
+    numbered = numbered_ranges(ranges)
+    size = block_size(numbered)
+    blocks = maybe_broadcast(range_blocks(numbered, size), BLOCK_BROADCAST_ROWS)
     # Addresses that do not parse never match; on the shuffle path they get
     # distinct negative keys so they spread over tasks instead of all
     # landing in the one partition of the null key.
     spread = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in events.columns[:2]]), F.lit(NULL_KEY_SPREAD))
-    ev = events.withColumn("_ip", ipv4_to_long("ip_address")).withColumn(
-        "_eblock", F.coalesce((F.col("_ip") / BLOCK_SIZE).cast("long"), spread)
-    )
+    # Exploding one value keeps Spark from parsing the address again in every filter on it.
+    ev = events.select("*", F.explode(F.array(ipv4_to_long("ip_address"))).alias("_ip"))
+    ev = ev.withColumn("_eblock", F.coalesce(_block_of("_ip", size), spread))
     cond = (ev["_eblock"] == blocks["_block"]) & ev["_ip"].between(blocks["_lo"], blocks["_hi"])
     joined = ev.join(blocks, cond, "left")
     return joined.select(*events.columns, "ip_range_id", "ip_country")

@@ -7,7 +7,9 @@ import ipaddress
 from pyspark.sql import functions as F
 
 from eventlens.functions.net import ipv4_to_long
-from eventlens.operators.enrich import country_from_ip, enrich_with_products, unmatched_product_report
+from eventlens.operators.enrich import (
+    block_size, country_from_ip, enrich_with_products, numbered_ranges, range_blocks, unmatched_product_report,
+)
 from eventlens.sources.tables import read_table
 from tests.rows import event, frame, ts
 
@@ -84,3 +86,19 @@ def test_range_join_shuffle_path_matches_broadcast(spark, sf001, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "BroadcastHashJoin" not in plan
     assert rows == broadcast
+
+
+def test_many_ranges_are_joined_in_small_blocks(spark):
+    ip = lambda n: str(ipaddress.IPv4Address(n))
+    start = int(ipaddress.IPv4Address("10.7.0.0"))
+    # 4,000 ranges in one /16 network, and one that reaches from its end into the next two.
+    bounds = [(start + 16 * i, start + 16 * i + 9) for i in range(4000)] + [(start + 64500, start + 150000)]
+    ranges = spark.createDataFrame([(i, ip(a), ip(b), "DE") for i, (a, b) in enumerate(bounds)],
+                                   "range_id long, first_ip string, last_ip string, country string")
+    numbered = numbered_ranges(ranges)
+    blocks = range_blocks(numbered, block_size(numbered))
+    assert blocks.groupBy("_block").count().agg(F.max("count")).first()[0] <= 17
+    asked = [start - 1, start, start + 9, start + 10, start + 63993, start + 64499, start + 64500, start + 65536, start + 150000, start + 150001]
+    events = frame(spark, [event(str(n), "u", "s", None, "product_view", ts(1, 0), ip_address=ip(n)) for n in asked])
+    found = {int(row["event_id"]): row["ip_range_id"] for row in country_from_ip(events, ranges).collect()}
+    assert found == {n: next((i for i, (a, b) in enumerate(bounds) if a <= n <= b), None) for n in asked}
