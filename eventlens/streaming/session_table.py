@@ -1,10 +1,10 @@
 """A table of closed sessions that stays right when events arrive late.
 
-Each user's sessions are kept as intervals in the stream's state. An event that
-falls near several of them joins them, however late it comes, so no event is
-ever dropped. What changes is brought into the session table: a session is
-written once it has closed, and replaced or removed when a late event extends
-it or joins it to another.
+An event that falls near several of a user's sessions joins them, however late
+it comes, so no event is ever dropped. Each micro-batch reads the sessions of
+the time that its events fall in, merges both and brings what changes into the
+session table: a session is written once it has closed, and replaced or removed
+when a late event extends it or joins it to another.
 
 Events are reduced to one row per user and half hour before they are dealt out
 by user, so a user with a large share of all events doesn't burden one task.
@@ -14,25 +14,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventlens.functions.time import seconds_between, utc_day
 from eventlens.operators.sessions import interval_micros
-from eventlens.session import ship_package
 from eventlens.sources.sinks import exists, replace_partitions
 from eventlens.sources.versions import VersionedTable
 from eventlens.streaming.jobs import start_batches
 
 SESSIONS = "user_id string, session_start timestamp, session_end timestamp, duration_seconds double, events long"
 STRETCHES = "user_id string, first long, last long, n long"
-CHANGES = "user_id string, first long, last long, n long, last_before long, gone boolean"
-STATE = "firsts array<long>, lasts array<long>, counts array<long>"
 KEY = ["user_id", "session_start"]
 
 
@@ -49,40 +43,33 @@ def _stretches(events: DataFrame, gap_us: int) -> DataFrame:
     return timed.select("user_id", at.alias("at"), (at - F.pmod(at, F.lit(gap_us))).alias("part")).mapInArrow(reduce, STRETCHES)
 
 
-def merge_intervals(firsts: np.ndarray, lasts: np.ndarray, counts: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Intervals joined wherever no more than ``gap`` lies between them, in order, with their summed counts."""
-    order = np.argsort(firsts, kind="stable")
-    firsts, lasts, counts = firsts[order], lasts[order], counts[order]
-    reached = np.maximum.accumulate(lasts)
-    opens = np.flatnonzero(np.append(True, firsts[1:] - reached[:-1] > gap))
-    return firsts[opens], np.maximum.reduceat(lasts, opens), np.add.reduceat(counts, opens)
+def session_changes(arrived: DataFrame, known: DataFrame, gap_us: int) -> DataFrame:
+    """The sessions that newly ``arrived`` stretches add, extend or join.
 
+    ``known`` holds the sessions so far that are near them. ``end_before`` is
+    the end that a session with the same start had before; ``gone`` marks one
+    that is now part of an earlier session.
+    """
+    part = F.col("first") - F.pmod("first", F.lit(gap_us))
+    new = arrived.groupBy("user_id", part.alias("part")).agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
+    old = known.select("user_id", F.unix_micros("session_start").alias("first"), F.unix_micros("session_end").alias("last"), F.col("events").alias("n"))
+    stretches = new.drop("part").withColumn("new", F.lit(True)).unionByName(old.withColumn("new", F.lit(False)))
 
-def session_changes(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
-    """The sessions that each micro-batch of a stream adds, extends or joins.
+    in_order = Window.partitionBy("user_id").orderBy("first")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = stretches.withColumn("opens", F.when(F.col("first") - reached <= gap_us, 0).otherwise(1))
+    merged = opening.withColumn("place", F.sum("opens").over(in_order)).groupBy("user_id", "place").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"), F.bool_or("new").alias("changed"),
+        F.collect_list(F.when(~F.col("new"), F.struct("first", "last", "n"))).alias("before")).where("changed")
 
-    ``last_before`` is the end that a session with the same start had before;
-    ``gone`` marks one that is now part of an earlier session.
-    """
-    ship_package(events.sparkSession)
-    gap_us = interval_micros(gap)
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(batches))
-        old = [np.array(column, np.int64) for column in (state.get if state.exists else ([], [], []))]
-        merged = merge_intervals(*(np.append(column, new[name]) for column, name in zip(old, ("first", "last", "n"))), gap_us)
-        state.update(tuple(column.tolist() for column in merged))
-        before = {first: (last, n) for first, last, n in zip(*(column.tolist() for column in old))}
-        now = {first: (last, n) for first, last, n in zip(*(column.tolist() for column in merged))}
-        rows = [(key[0], first, *found, before.get(first, (None,))[0], False) for first, found in now.items() if before.get(first) != found]
-        rows += [(key[0], first, *found, found[0], True) for first, found in before.items() if first not in now]
-        columns = ["user_id", "first", "last", "n", "last_before", "gone"]
-        yield pd.DataFrame(rows, columns=columns).astype({"last_before": "Int64"})
-
-    changes = _stretches(events, gap_us).groupBy("user_id").applyInPandasWithState(update, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout)
-    return changes.select(
-        "user_id", F.timestamp_micros("first").alias("session_start"), F.timestamp_micros("last").alias("session_end"),
-        F.col("n").alias("events"), F.timestamp_micros("last_before").alias("end_before"), "gone")
+    def row(session, end_before: Column, gone: bool) -> Column:
+        times = [F.timestamp_micros(session("first")).alias("session_start"), F.timestamp_micros(session("last")).alias("session_end")]
+        return F.struct(*times, session("n").alias("events"), F.timestamp_micros(end_before).alias("end_before"), F.lit(gone).alias("gone"))
+
+    same = F.get(F.filter("before", lambda one: one["first"] == F.col("first")), F.lit(0))
+    joined = F.filter("before", lambda one: one["first"] != F.col("first"))
+    rows = F.concat(F.array(row(F.col, same["last"], False)), F.transform(joined, lambda one: row(one.getField, one["last"], True)))
+    return merged.select("user_id", F.inline(rows))
 
 
 def keep_session_table(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
@@ -95,23 +82,35 @@ def keep_session_table(events: DataFrame, path: str, checkpoint: str, trigger: d
     it with :func:`closed_sessions`. A restart on the same ``checkpoint`` goes
     on; a new checkpoint needs a new ``path``.
     """
-    spark = events.sparkSession
-    changes, waiting, rewritten = (VersionedTable(spark, f"{path}/{name}") for name in ("changes", "open", "rewritten"))
+    spark, gap_us = events.sparkSession, interval_micros(gap)
+    arrivals, changes, waiting, rewritten = (VersionedTable(spark, f"{path}/{name}") for name in ("arrivals", "changes", "open", "rewritten"))
     quiet = F.expr(f"INTERVAL {gap}") + F.expr(f"INTERVAL {delay}")
 
     def closed_at(end: str, latest) -> Column:
         return F.col(end) + quiet <= F.lit(latest).cast("timestamp")
 
+    def changed_by(batch: DataFrame, batch_id: int, before: DataFrame | None) -> DataFrame | None:
+        arrived = arrivals.write(batch, batch_id)
+        first, last = arrived.agg(F.min("first"), F.max("last")).first()
+        if first is None:
+            return None
+        known = _stored(spark, path).select(*KEY, "session_end", "events")
+        if before is not None:
+            known = known.unionByName(before)
+        near = (F.col("session_end") >= F.timestamp_micros(F.lit(first - gap_us))) & (F.col("session_start") <= F.timestamp_micros(F.lit(last + gap_us)))
+        return changes.write(session_changes(arrived, known.where(near), gap_us), batch_id)
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        changed = changes.write(batch, batch_id)  # once: reading the batch again would run the stream's state again
-        current = changed.where("not gone").select(*KEY, "session_end", "events")
         before, latest_before = waiting.read(before=batch_id), None
+        # Stored first: should the job stop while it replaces dates, it must not add the same events again.
+        changed = changes.at(batch_id) or changed_by(batch, batch_id, before)
+        if changed is None:
+            return
+        current = changed.where("not gone").select(*KEY, "session_end", "events")
         if before is not None:
             latest_before = before.agg(F.max("session_end")).first()[0]
             current = current.unionByName(before.join(changed, KEY, "left_anti"))
         latest = current.agg(F.max("session_end")).first()[0]
-        if latest is None:
-            return
         waiting.write(current.where(~closed_at("session_end", latest)), batch_id)
         closed = current.where(closed_at("session_end", latest)).select(
             *KEY, "session_end", seconds_between("session_start", "session_end").alias("duration_seconds"), "events",
@@ -125,7 +124,7 @@ def keep_session_table(events: DataFrame, path: str, checkpoint: str, trigger: d
             rows = rewritten.at(batch_id) or rewritten.write(kept.unionByName(closed), batch_id)
             replace_partitions(rows.hint("rebalance", "start_date"), f"{path}/sessions", "start_date", dates)
 
-    return start_batches(session_changes(events, gap), update, checkpoint, trigger, "update")
+    return start_batches(_stretches(events, gap_us), update, checkpoint, trigger)
 
 
 def _stored(spark: SparkSession, path: str) -> DataFrame:

@@ -72,6 +72,36 @@ def test_closed_sessions_equal_those_of_all_events(spark, visits, cuts, stop):
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, closed.select(columns).collect()))
 
 
+def test_a_late_stretch_joins_the_sessions_around_it(spark):
+    def at(minute):
+        return START + dt.timedelta(minutes=minute)
+
+    def micros(minute):
+        return int(at(minute).timestamp()) * 1_000_000
+
+    known = spark.createDataFrame([("u", at(0), at(20), 3), ("u", at(60), at(70), 2), ("u", at(200), at(210), 5), ("v", at(30), at(30), 1)],
+                                  "user_id string, session_start timestamp, session_end timestamp, events long")
+    arrived = spark.createDataFrame([("u", micros(40), micros(45), 2), ("u", micros(42), micros(42), 1), ("w", micros(5), micros(5), 1)], session_table.STRETCHES)
+    changes = session_table.session_changes(arrived, known, 30 * 60_000_000)
+    expected = [("u", at(0), at(70), 8, at(20), False), ("u", at(60), at(70), 2, at(70), True), ("w", at(5), at(5), 1, None, False)]
+    found = changes.select("user_id", *(F.unix_micros(c) for c in ("session_start", "session_end")), "events", F.unix_micros("end_before"), "gone")
+    as_micros = [tuple(int(v.timestamp()) * 1_000_000 if isinstance(v, dt.datetime) else v for v in row) for row in expected]
+    assert sorted(map(tuple, found.collect())) == as_micros
+
+
+def test_a_repeated_micro_batch_counts_its_events_once(spark, visits):
+    root = tempfile.mkdtemp(prefix="live-")
+    stage(spark, f"{root}/in", split(visits, [400]))
+    tables = []
+    for _ in range(2):
+        stream = read_event_stream(spark, f"{root}/in", options={"maxFilesPerTrigger": 1})
+        jobs.await_all([session_table.keep_session_table(stream, f"{root}/out", f"{root}/checkpoint")])
+        tables.append(sorted(map(tuple, session_table.closed_sessions(spark, f"{root}/out").collect())))
+        for name in ("1", ".1.crc"):  # as if the job had stopped just before the last micro-batch was marked as done
+            os.remove(f"{root}/checkpoint/commits/{name}")
+    assert tables[0] == tables[1]
+
+
 def views(counts, kind="product_view", first=0):
     return [event(f"{kind}{h}-{i}", "u", "s", "p", kind, START + dt.timedelta(hours=h, minutes=i % 60)) for h, n in enumerate(counts, first) for i in range(n)]
 
