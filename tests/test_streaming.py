@@ -231,6 +231,16 @@ def test_sessions_are_emitted_once_they_close(spark):
     assert found == {(10, 0, 3540.0, 3), (11, 40, 0.0, 1)}  # the last one is still open
 
 
+def test_state_is_compacted_only_for_the_query_that_asks_for_it(spark):
+    class Writer:
+        def start(self, path):
+            return spark.conf.get(jobs.COMPACTION, None)
+
+    before = spark.conf.get(jobs.COMPACTION, None)
+    assert jobs._start(Writer(), spark, compact=True) == "true"
+    assert jobs._start(Writer(), spark) == spark.conf.get(jobs.COMPACTION, None) == before != "true"
+
+
 def test_dedupe_keeps_the_copy_ingested_first_of_one_micro_batch(spark):
     root = tempfile.mkdtemp(prefix="copies-")
     rows = [event("d1", "u", "s", f"p{minute}", "product_view", t(10, 0), processing_timestamp=t(11, minute)) for minute in (9, 5, 2, 7)]
