@@ -92,6 +92,14 @@ def test_leaks_are_found_and_clean_documents_stay(spark, docs, no_docs, texts):
     assert decontaminate.find_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_windows_are_sorted_without_their_shingles(spark, docs, texts):
+    benchmark = spark.createDataFrame([(1, " ".join(texts[5].split()[10:40]))], "item_id long, text string")
+    plan = decontaminate.find_items(docs, benchmark)._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Aggregate":
+        plan = plan.children().head()
+    assert "ArrayType" not in plan.child().schema().toString()
+
+
 def test_edited_items_are_found_like_by_all_windows(spark, docs, texts):
     rng, items = random.Random(3), {}
     for i in range(240):
