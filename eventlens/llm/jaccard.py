@@ -8,7 +8,9 @@ partner then has to share as many more of its shingles.
 
 Documents with equal sets form one class and are compared once. Groups of near
 copies are first linked to leaders, in turns, so that later only documents that
-are still apart need comparing.
+are still apart need comparing. Where many of these still share a shingle, as
+edited copies of one text do, they are compared by what sets each apart from the
+others.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +38,8 @@ COMPARING = 20
 BROADCAST_IDS = 1_000_000
 PARTNER = ("doc_id", "n", "match", "place", "component")
 PARITY_BITS = 2048
+# Documents at a shingle beyond which they are compared by their differences.
+CROWD = 50
 
 
 def set_classes(docs: DataFrame, size: int) -> DataFrame:
@@ -163,8 +167,8 @@ def possible_pairs(pairs: DataFrame, offers: DataFrame, percent: int) -> DataFra
     return both.filter((100 + percent) * F.col("bits") <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("a", "b", "bits")
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) whose whole sets are similar enough."""
+def whole_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``doc_id`` and all shingles, ``found``, of the documents in ``ids``."""
 
     def start():
         def compute(texts):
@@ -174,9 +178,14 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) ->
 
         return compute
 
-    ids = staged(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "compared-ids")
     chosen = with_ids(docs.select("doc_id", "text"), ids).dropDuplicates(["doc_id"])
-    sets = staged(map_texts(chosen, "text", [T.StructField("found", T.ArrayType(T.LongType()))], start, keep_text=False), "shingle-sets")
+    return staged(map_texts(chosen, "text", [T.StructField("found", T.ArrayType(T.LongType()))], start, keep_text=False), "shingle-sets")
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the pairs (``a``, ``b``) whose whole sets are similar enough."""
+    ids = staged(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "compared-ids")
+    sets = whole_sets(docs, ids, size)
     left, right = sets.select(F.col("doc_id").alias("a"), F.col("found").alias("of_a")), sets.select(F.col("doc_id").alias("b"), F.col("found").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return pairs.join(left, "a").join(right, "b").filter(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
@@ -218,6 +227,57 @@ def _leaders(apart: DataFrame, percent: int, turn: int) -> DataFrame:
     return led.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
 
 
+def _crowds(crowded: DataFrame) -> DataFrame:
+    """``crowd``, ``doc_id``, ``n`` and ``component`` of documents that share a crowded shingle.
+
+    Each shingle names its crowd by the document with the most crowded shingles,
+    so that those of one text mostly name the same.
+    """
+    common = crowded.join(crowded.groupBy("doc_id").agg(F.count("*").alias("common")), "doc_id")
+    first = F.min(F.struct(-F.col("common"), F.xxhash64("doc_id"), "doc_id"))
+    named = common.groupBy("shingle").agg(first.alias("first")).select("shingle", F.col("first.doc_id").alias("crowd"))
+    return crowded.join(named, "shingle").select("crowd", "doc_id", "n", "component").distinct()
+
+
+def differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of crowds with ``apart``, the shingles in which each differs from what most of its crowd hold."""
+    held = members.join(sets, "doc_id")
+    counts = held.select("crowd", F.explode("found").alias("shingle")).groupBy("crowd", "shingle").agg(F.count("*").alias("holders"))
+    most = counts.join(members.groupBy("crowd").agg(F.count("*").alias("size")), "crowd").filter("2 * holders > size")
+    usual = held.join(most.groupBy("crowd").agg(F.collect_list("shingle").alias("usual")), "crowd", "left")
+    usual = usual.withColumn("usual", F.coalesce("usual", F.array().cast("array<bigint>")))
+    apart = F.concat(F.array_except("found", "usual"), F.array_except("usual", "found"))
+    return usual.select("crowd", "doc_id", "n", "component", apart.alias("apart")).withColumn("differing", F.size("apart"))
+
+
+def pairs_in_crowds(differing: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) from different components that can link, of members of one crowd.
+
+    Two sets differ from each other in just those shingles in which only one of
+    them differs from the usual. If they link, these are few. So either both
+    differ little from the usual, and then each links with the member closest to
+    it, or they share one of the rarest differences of each.
+    """
+    # With d differing shingles, two sets link if (100 + percent) * d <= (100 - percent) * (n + n_b).
+    beyond = differing.withColumn("beyond", (100 + percent) * F.col("differing") - (100 - percent) * F.col("n"))
+    closest = beyond.groupBy("crowd").agg(F.min(F.struct("beyond", "doc_id", "component")).alias("closest"))
+    usual = beyond.join(closest, "crowd").filter("beyond + closest.beyond <= 0 and component != closest.component")
+    usual = usual.select("doc_id", F.col("closest.doc_id").alias("doc_id_b"))
+
+    rows = differing.select("crowd", "doc_id", "n", "component", "differing", F.explode("apart").alias("shingle"))
+    often = rows.groupBy("crowd", "shingle").agg(F.count("*").alias("often"))
+    order = Window.partitionBy("crowd", "doc_id").orderBy("often", "shingle")
+    rows = rows.join(often, ["crowd", "shingle"]).withColumn("place", F.row_number().over(order) - 1)
+    rows = staged(rows.filter(f"often > 1 and {percent} * place <= {100 - percent} * n").drop("often"), "crowd-differences")
+    other = rows.select("crowd", "shingle", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "component", "differing", "place")))
+    most = (100 - percent) * (F.col("n") + F.col("n_b"))
+    more = F.col("differing") - F.col("differing_b")
+    early = ((100 + percent) * (2 * F.col("place") - more) <= most) & ((100 + percent) * (2 * F.col("place_b") + more) <= most)
+    met = rows.join(other, ["crowd", "shingle"]).filter("doc_id < doc_id_b and component != component_b").filter(early)
+    both = met.select("doc_id", "doc_id_b").union(usual)
+    return both.select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct()
+
+
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of (``doc_id``, ``text``).
 
@@ -252,9 +312,15 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         apart = apart.withColumn("component", F.coalesce("component", "doc_id"))
 
     # Then compare all that share enough shingles and are still apart.
+    crowded = apart.groupBy("shingle").agg(F.count("*").alias("documents")).filter(F.col("documents") > CROWD).select("shingle")
+    members = staged(_crowds(apart.join(crowded, "shingle")), "crowds")
+    apart = apart.join(crowded, "shingle", "left_anti")
     other = apart.select("shingle", *(F.col(c).alias(f"{c}_b") for c in PARTNER))
     met = apart.join(other, "shingle").filter("doc_id < doc_id_b and component != component_b").filter(_can_link(percent))
     met = _enough_shared(met).select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))
+    if not members.isEmpty():
+        sets = whole_sets(docs, staged(members.select("doc_id").distinct(), "crowded-ids"), size)
+        met = met.union(pairs_in_crowds(staged(differences(members, sets), "differences"), percent)).distinct()
     rest = staged(possible_pairs(met, offers, percent), "pairs-apart")
     if not rest.isEmpty():
         found = similar_pairs(rest, docs, size, percent)

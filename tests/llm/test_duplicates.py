@@ -33,6 +33,27 @@ def test_links_equal_all_pairs(docs, texts, size, percent):
     assert {row["doc_id"]: (row["n_shingles"], row["component_id"]) for row in rows} == {i: (len(sets[i]), label[i]) for i in texts}
 
 
+def test_many_copies_with_gaps_are_not_all_compared(spark, monkeypatch):
+    # Made-up copies of one text that each leave out two other runs of words; some have an edited copy of their own.
+    rng, words, texts = random.Random(8), [f"w{i}" for i in range(150)], {}
+    for i in range(0, 600, 2):
+        first, second = sorted(rng.sample(range(0, 145), 2))
+        texts[i] = words[:first] + words[first + 5 : max(second, first + 5)] + words[max(second, first + 5) + 5 :]
+        if i % 20 == 0:
+            texts[i + 1] = [*texts[i][:60], f"new{i}", *texts[i][61:]]
+    compared, possible = [], jaccard.possible_pairs
+    monkeypatch.setattr(jaccard, "possible_pairs", lambda pairs, *rest: compared.append(pairs.count()) or possible(pairs, *rest))
+    texts = {i: " ".join(text) for i, text in texts.items()}
+    rows = jaccard.link_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 3, 90).collect()
+    sets, label = {i: shingle_set(text, 3) for i, text in texts.items()}, {i: i for i in texts}
+    links = [(a, b) for a in texts for b in texts if a < b and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])]
+    for _ in texts:
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    assert {row["doc_id"]: row["component_id"] for row in rows} == label
+    assert len(set(label.values())) > 100 and sum(compared) < len(texts) ** 2 / 10, compared
+
+
 def test_one_document_of_each_group_stays(docs, no_docs):
     kept = jaccard.one_of_each(docs)
     ids = {row["doc_id"] for row in kept.collect()}
