duplicate_event_report: compare copies by a hash of their fields

Symptom: The report shuffled whole event rows, 300 MB for 1.4 million events (78 MB as Parquet), although it returns only repeated ids.
Evidence: Repeated ids were found in one pass and joined back to the table. On larger tables that join shuffles every row with all 17 columns, 249 of the 300 MB.
Fix: The table is read once. Each row is dealt out by event id with its ingest time and a 64-bit hash of the other fields, which shows whether copies agree. Two different copies share a hash in about one of 10^19 cases.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 252 -> 184 s, shuffle 3.21 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.78 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 260 -> 270 MB; at 6 GB of input CPU 803 -> 407 s, shuffle 19.23 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 4.71 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 369 -> 236 MB; with hot keys, at 1 GB of input CPU 273 -> 143 s, shuffle 3.13 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.78 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 260 -> 270 MB.

@@ -104,25 +104,26 @@ def dedupe_events(events: DataFrame) -> DataFrame:
 def duplicate_event_report(events: DataFrame) -> DataFrame:
     """Event ids stored more than once: copies, batches, first and last ingest, agreement.
 
-    A narrow first pass finds the repeated ids; only their rows are then
-    grouped with all fields, so the wide shuffle is as small as the duplicates.
+    Rows are dealt out by id once, each with its ingest time and a 64-bit hash
+    of its other fields in place of the fields. Two copies that differ have the
+    same hash in one of about 10^19 cases.
     """
-    ids = events.where(F.col("event_id").isNotNull())
-    repeated = ids.groupBy("event_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("event_id")
-    compared = F.struct(*[F.col(c) for c in WIRE_FIELDS + ["event_timestamp"]])
+    fields = [c for c in WIRE_FIELDS if c != "event_id"] + ["event_timestamp"]
+    # The hash skips nulls, so it also covers which fields are null.
+    content = F.xxhash64(*fields, *[F.col(c).isNull() for c in fields])
     return (
-        ids.join(repeated, "event_id", "left_semi")
+        events.where(F.col("event_id").isNotNull())
+        .select("event_id", "processing_timestamp", content.alias("_content"))
+        .repartition("event_id")
         .groupBy("event_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.countDistinct("processing_timestamp").alias("batches"),
             F.min("processing_timestamp").alias("first_processed"),
             F.max("processing_timestamp").alias("last_processed"),
-            F.min(compared).alias("_lo"),
-            F.max(compared).alias("_hi"),
+            (F.min("_content") == F.max("_content")).alias("identical"),
         )
-        .select("event_id", "copies", "batches", "first_processed", "last_processed",
-                F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
+        .where(F.col("copies") > 1)
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from eventlens.operators.quality import dedupe_events, duplicate_event_report, violation_counts_daily
+from eventlens.sources.tables import read_table
 from tests.rows import event, frame, ts
 
 
@@ -14,6 +15,10 @@ def _batch(row, hour):
     return row
 
 
+def physical_plan(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_duplicate_report_agreement_treats_nulls_as_equal(spark):
     a = event("e1", "u1", "s1", "p1", "product_view", ts(10, 0), view_duration_seconds=None)
     b = event("e2", "u1", "s1", "p1", "product_view", ts(10, 0), view_duration_seconds=5)
@@ -30,6 +35,21 @@ def test_duplicate_report_agreement_treats_nulls_as_equal(spark):
     assert kept["e2"]["processing_timestamp"] == dt.datetime(2024, 1, 1, 11, 0)
 
 
+def test_duplicate_report_compares_nulls_by_field_and_numbers_by_value(spark):
+    moved = event("e1", "x", None, "p1", "purchase", ts(10, 0))
+    signed = event("e2", "u1", "s1", "p1", "purchase", ts(10, 0), total_amount=0.0)
+    unknown = event("e3", "u1", "s1", "p1", "purchase", ts(10, 0), total_amount=float("nan"))
+    rows = [_batch(moved, 11), _batch(dict(moved, user_id=None, session_id="x"), 11), _batch(signed, 11),
+            _batch(dict(signed, total_amount=-0.0), 12), _batch(unknown, 11), _batch(unknown, 11)]
+    out = {r["event_id"]: (r["copies"], r["batches"], r["identical"]) for r in duplicate_event_report(frame(spark, rows)).collect()}
+    assert out == {"e1": (2, 1, False), "e2": (2, 2, True), "e3": (2, 1, True)}
+
+
+def test_duplicate_report_reads_and_shuffles_events_once(spark, sf0001):
+    plan = physical_plan(duplicate_event_report(read_table(spark, sf0001, "product_events")))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
 def test_daily_rule_counts_count_each_broken_rule(spark):
     bad = event("e1", None, "s1", "p1", "Product_View", ts(10, 0), currency="EUR")
     good = event("e2", "u1", "s1", "p1", "product_view", ts(10, 0), view_duration_seconds=5)
