@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,17 +87,17 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     """One row per non-null event id: the copy ingested first.
 
     Among copies ingested at the same time the least row wins, so the result
-    does not depend on partitioning. ``min`` is a partial aggregate, so an id
-    delivered many times is reduced per task before the shuffle. Idempotent.
+    does not depend on partitioning. Spark keeps the first row of an id in each
+    task before the shuffle, so an id delivered many times is reduced there.
+    Idempotent.
     """
-    cols = [c for c in events.columns]
-    order = ["processing_timestamp"] + [c for c in cols if c != "processing_timestamp"]
-    row = F.struct(*[F.col(c) for c in order])
+    others = [c for c in events.columns if c not in ("event_id", "processing_timestamp")]
+    copies = Window.partitionBy("event_id").orderBy("processing_timestamp", *others)
     return (
         events.where(F.col("event_id").isNotNull())
-        .groupBy("event_id")
-        .agg(F.min(row).alias("_row"))
-        .select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+        .withColumn("_copy", F.row_number().over(copies))
+        .where(F.col("_copy") == 1)
+        .drop("_copy")
     )
 
 

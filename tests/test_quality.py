@@ -50,6 +50,20 @@ def test_duplicate_report_reads_and_shuffles_events_once(spark, sf0001):
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
+def test_dedupe_keeps_the_least_of_copies_ingested_together(spark):
+    full = event("e1", "u1", "s1", "p1", "purchase", ts(10, 0), quantity=2)
+    rows = [_batch(dict(full, user_id=None), 12), _batch(full, 11), _batch(dict(full, quantity=None), 11), _batch(full, 11),
+            dict(full, event_id=None)]
+    (kept,) = dedupe_events(frame(spark, rows)).collect()
+    assert (kept["user_id"], kept["quantity"], kept["processing_timestamp"]) == ("u1", None, dt.datetime(2024, 1, 1, 11, 0))
+
+
+def test_dedupe_drops_copies_before_the_shuffle_and_carries_ids_once(spark, sf0001):
+    plan = physical_plan(dedupe_events(read_table(spark, sf0001, "product_events")))
+    before_shuffle = plan[plan.index("Exchange"):]
+    assert plan.count("Exchange") == 1 and "WindowGroupLimit" in before_shuffle and "struct(" not in plan
+
+
 def test_daily_rule_counts_count_each_broken_rule(spark):
     bad = event("e1", None, "s1", "p1", "Product_View", ts(10, 0), currency="EUR")
     good = event("e2", "u1", "s1", "p1", "product_view", ts(10, 0), view_duration_seconds=5)
