@@ -83,43 +83,38 @@ def keep_session_table(events: DataFrame, path: str, checkpoint: str, trigger: d
     on; a new checkpoint needs a new ``path``.
     """
     spark, gap_us = events.sparkSession, interval_micros(gap)
-    arrivals, changes, waiting, rewritten = (VersionedTable(spark, f"{path}/{name}") for name in ("arrivals", "changes", "open", "rewritten"))
+    arrivals, changes, untouched, waiting, rewritten = (
+        VersionedTable(spark, f"{path}/{name}") for name in ("arrivals", "changes", "untouched", "open", "rewritten"))
     quiet = F.expr(f"INTERVAL {gap}") + F.expr(f"INTERVAL {delay}")
 
-    def closed_at(end: str, latest) -> Column:
-        return F.col(end) + quiet <= F.lit(latest).cast("timestamp")
+    def closed_at(end: str, latest: int | None) -> Column:
+        return F.col(end) + quiet <= F.timestamp_micros(F.lit(latest).cast("long"))
 
-    def changed_by(batch: DataFrame, batch_id: int, before: DataFrame | None) -> DataFrame | None:
-        arrived = arrivals.write(batch, batch_id)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arrived = arrivals.at(batch_id) or arrivals.write(batch, batch_id)
         first, last = arrived.agg(F.min("first"), F.max("last")).first()
         if first is None:
-            return None
-        known = _stored(spark, path).select(*KEY, "session_end", "events")
+            return
+        known = _stored_near(spark, path, first - gap_us, last + gap_us)
+        before, latest_before, latest = waiting.read(before=batch_id), None, last
         if before is not None:
-            known = known.unionByName(before)
-        near = (F.col("session_end") >= F.timestamp_micros(F.lit(first - gap_us))) & (F.col("session_start") <= F.timestamp_micros(F.lit(last + gap_us)))
-        return changes.write(session_changes(arrived, known.where(near), gap_us), batch_id)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        before, latest_before = waiting.read(before=batch_id), None
+            known = known.unionByName(_reaching(before, first - gap_us, last + gap_us))
+            # The session of the latest event is always open.
+            latest_before = before.agg(F.max(F.unix_micros("session_end"))).first()[0]
+            latest = max(latest, latest_before)
         # Stored first: should the job stop while it replaces dates, it must not add the same events again.
-        changed = changes.at(batch_id) or changed_by(batch, batch_id, before)
-        if changed is None:
-            return
+        changed = changes.at(batch_id) or changes.write(session_changes(arrived, known, gap_us), batch_id)
         current = changed.where("not gone").select(*KEY, "session_end", "events")
         if before is not None:
-            latest_before = before.agg(F.max("session_end")).first()[0]
-            current = current.unionByName(before.join(changed, KEY, "left_anti"))
-        latest = current.agg(F.max("session_end")).first()[0]
+            current = current.unionByName(untouched.write(before.join(changed, KEY, "left_anti"), batch_id))
         waiting.write(current.where(~closed_at("session_end", latest)), batch_id)
         closed = current.where(closed_at("session_end", latest)).select(
             *KEY, "session_end", seconds_between("session_start", "session_end").alias("duration_seconds"), "events",
             utc_day("session_start").alias("start_date"))
-        replaced = changed.where(closed_at("end_before", latest_before)).select(*KEY, utc_day("session_start").alias("start_date"))
-        dates = [date for (date,) in closed.select("start_date").union(replaced.select("start_date")).distinct().collect()]
+        replaced = changed.where(closed_at("end_before", latest_before)).select(utc_day("session_start").alias("start_date"))
+        dates = [date for (date,) in closed.select("start_date").union(replaced).distinct().collect()]
         if dates:
-            stored = _stored(spark, path).where(F.col("start_date").isin(dates))
-            kept = stored.join(closed.select(KEY).union(replaced.select(KEY)), KEY, "left_anti")
+            kept = _stored(spark, path).where(F.col("start_date").isin(dates)).join(changed.select(KEY), KEY, "left_anti")
             # Stored first: should the job stop while it replaces dates, it goes on from these rows.
             rows = rewritten.at(batch_id) or rewritten.write(kept.unionByName(closed), batch_id)
             replace_partitions(rows.hint("rebalance", "start_date"), f"{path}/sessions", "start_date", dates)
@@ -133,6 +128,26 @@ def _stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table) if exists(spark, table) else spark.createDataFrame([], schema)
 
 
+def _reaching(sessions: DataFrame, first: int, last: int) -> DataFrame:
+    """The sessions that reach into the time from ``first`` to ``last``, in microseconds."""
+    near = (F.col("session_end") >= F.timestamp_micros(F.lit(first))) & (F.col("session_start") <= F.timestamp_micros(F.lit(last)))
+    return sessions.where(near).select(*KEY, "session_end", "events")
+
+
+def _stored_near(spark: SparkSession, path: str, first: int, last: int) -> DataFrame:
+    """The stored sessions that reach into the time from ``first`` to ``last``, without reading the whole table.
+
+    Parquet keeps no statistics of Spark's default timestamps, so dates choose
+    what is read. A session from before the previous day lasts over a day,
+    which the statistics of durations show.
+    """
+    stored = _stored(spark, path)
+    previous_day = F.date_sub(utc_day(F.timestamp_micros(F.lit(first))), 1)
+    recent = stored.where(F.col("start_date").between(previous_day, utc_day(F.timestamp_micros(F.lit(last)))))
+    long = stored.where((F.col("start_date") < previous_day) & (F.col("duration_seconds") >= 24 * 60 * 60))
+    return _reaching(recent.unionByName(long), first, last)
+
+
 def closed_sessions(spark: SparkSession, path: str) -> DataFrame:
     """The table's sessions: user, start, end, duration in seconds and number of events."""
     return _stored(spark, path).drop("start_date")

@@ -89,6 +89,25 @@ def test_a_late_stretch_joins_the_sessions_around_it(spark):
     assert sorted(map(tuple, found.collect())) == as_micros
 
 
+def test_a_session_of_several_days_is_joined_and_other_old_dates_are_not_read(spark):
+    days = [event(f"a{i}", "steady", "s", "p", "product_view", START + dt.timedelta(minutes=30 * i)) for i in range(4 * 48)]
+    short = [event(f"b{i}", f"u{i}", "s", "p", "product_view", START + dt.timedelta(hours=i)) for i in range(4 * 24)]
+    end = event("c", "v", "s", "p", "product_view", START + dt.timedelta(days=5))
+    late = event("d", "steady", "s", "p", "product_view", START + dt.timedelta(days=4))
+    path = run(spark, session_table.keep_session_table, [[*days, *short, end], [late]])
+    steady = session_table.closed_sessions(spark, path).where("user_id = 'steady'").collect()
+    assert [(row["duration_seconds"], row["events"]) for row in steady] == [(4 * 86400.0, 4 * 48 + 1)]
+
+    def micros(when):
+        return int(when.timestamp()) * 1_000_000
+
+    near = session_table._stored_near(spark, path, micros(START + dt.timedelta(days=3, hours=12)), micros(START + dt.timedelta(days=4)))
+    assert {row["user_id"] for row in near.collect()} == {"steady", *(f"u{i}" for i in range(84, 96))}
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert all("start_date" in scan.split("]")[0] for scan in plan.split("PartitionFilters: [")[1:])
+    assert "PushedFilters: [IsNotNull(duration_seconds)" in plan
+
+
 def test_a_repeated_micro_batch_counts_its_events_once(spark, visits):
     root = tempfile.mkdtemp(prefix="live-")
     stage(spark, f"{root}/in", split(visits, [400]))
