duplicate_event_report: drop ids stored once before aggregating

Symptom: With hashes in place of fields, a task took up to 671 MB of execution memory on 14 million events, more than the 605 MB of the join used earlier.
Evidence: Hash tables of the aggregate held every event id, although few ids are repeated.
Fix: Rows are counted per id in a window after the same shuffle, and only those of repeated ids are aggregated.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 252 -> 184 s, shuffle 3.21 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.78 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 260 -> 270 MB; at 6 GB of input CPU 803 -> 407 s, shuffle 19.23 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 4.71 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 369 -> 236 MB; with hot keys, at 1 GB of input CPU 273 -> 143 s, shuffle 3.13 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.78 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 260 -> 270 MB.

@@ -106,7 +106,8 @@ def duplicate_event_report(events: DataFrame) -> DataFrame:
 
     Rows are dealt out by id once, each with its ingest time and a 64-bit hash
     of its other fields in place of the fields. Two copies that differ have the
-    same hash in one of about 10^19 cases.
+    same hash in one of about 10^19 cases. Ids stored once are dropped before
+    the aggregate, which then holds only repeated ones.
     """
     fields = [c for c in WIRE_FIELDS if c != "event_id"] + ["event_timestamp"]
     # The hash skips nulls, so it also covers which fields are null.
@@ -114,7 +115,8 @@ def duplicate_event_report(events: DataFrame) -> DataFrame:
     return (
         events.where(F.col("event_id").isNotNull())
         .select("event_id", "processing_timestamp", content.alias("_content"))
-        .repartition("event_id")
+        .withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("event_id")))
+        .where(F.col("_copies") > 1)
         .groupBy("event_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
@@ -123,7 +125,6 @@ def duplicate_event_report(events: DataFrame) -> DataFrame:
             F.max("processing_timestamp").alias("last_processed"),
             (F.min("_content") == F.max("_content")).alias("identical"),
         )
-        .where(F.col("copies") > 1)
     )
 
 
